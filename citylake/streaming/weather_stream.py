@@ -45,19 +45,34 @@ def _utc_date(col: str) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(col)) / 86400).cast("int"))
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _has_data(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path or glob names at least one completed Parquet output."""
+    p, fs = _fs_path(spark, pattern)
+    matches = fs.globStatus(p)
+    if not matches:
+        return False
+    jvm = spark.sparkContext._jvm
+    return any(fs.exists(jvm.org.apache.hadoop.fs.Path(m.getPath(), "_SUCCESS")) for m in matches)
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    if not _has_data(spark, path):
+        return None
     try:
-        df = spark.read.parquet(path)
-        df.schema
-        return df
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
 
 
 def _delete(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    p, fs = _fs_path(spark, path)
+    fs.delete(p, True)
 
 
 def merge_batch(
