@@ -51,18 +51,18 @@ def _fs_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _has_data(spark: SparkSession, pattern: str) -> bool:
-    """Whether a path or glob names at least one completed Parquet output."""
+def _completed(spark: SparkSession, pattern: str) -> list[str]:
+    """Outputs matching a path or glob whose write job finished (they hold _SUCCESS)."""
     p, fs = _fs_path(spark, pattern)
-    matches = fs.globStatus(p)
-    if not matches:
-        return False
+    matches = fs.globStatus(p) or []
     jvm = spark.sparkContext._jvm
-    return any(fs.exists(jvm.org.apache.hadoop.fs.Path(m.getPath(), "_SUCCESS")) for m in matches)
+    return [m.getPath().toString() for m in matches
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(m.getPath(), "_SUCCESS"))]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    if not _has_data(spark, path):
+def _read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    p, fs = _fs_path(spark, path)
+    if not fs.exists(p):
         return None
     try:
         return spark.read.parquet(path)
@@ -91,12 +91,12 @@ def merge_batch(
         if not touched:
             return
         parts = [new]
-        existing = _read_or_none(spark, series_dir)
+        existing = _read_table(spark, series_dir)
         if existing is not None:
             parts.append(existing.filter(F.col(PARTITION).isin(touched)))
-        staged_before = _read_or_none(spark, f"{series_dir}_staging/batch-{batch_id}-*")
-        if staged_before is not None:
-            parts.append(staged_before.filter(F.col(PARTITION).isin(touched)))
+        staged_before = _completed(spark, f"{series_dir}_staging/batch-{batch_id}-*")
+        if staged_before:
+            parts.append(spark.read.parquet(*staged_before).filter(F.col(PARTITION).isin(touched)))
         cols = new.columns
         merged = merge_series(*[p.select(*cols).drop(PARTITION) for p in parts]).withColumn(
             PARTITION, _utc_date("ts")
