@@ -44,10 +44,9 @@ def table_path(spark: SparkSession, layer: str, name: str, landed_dir: str | Non
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints; set on the session when it was unset."""
-    root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    root = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_DIR_CONF, None)
     if not root:
         root = lake_root(spark) + "/_checkpoints"
-        spark.conf.set(CHECKPOINT_DIR_CONF, root)
     root = _strip(root)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:

@@ -3,8 +3,8 @@
 The centroid list is a small reference table (one row per taxi zone). The
 nearest-zone join reads it once, checks its size, and embeds it in the plan
 as a constant array, so each station is matched in place with no shuffle of
-the stations. Larger centroid sets take a grid-bucketed equi-join instead,
-which is exact and never pairs every point with every centroid.
+the stations. Larger centroid lists take an exact grid-cell equi-join
+instead, which pairs a point only with centroids in nearby cells.
 """
 
 from __future__ import annotations
@@ -142,48 +142,77 @@ def _attach(points: DataFrame, best: Column | None) -> DataFrame:
 def _nearest_by_grid(
     points: DataFrame, centroids: DataFrame, lat_col: str, lon_col: str, grid_deg: float
 ) -> DataFrame:
-    """Exact nearest centroid for centroid sets too large to embed.
-
-    Centroids are bucketed into latitude bands of ``grid_deg`` degrees. Each
-    point first looks at centroids in its own band and the two next to it
-    (an equi-join on the band id). The answer is exact when the best distance
-    found is less than the distance to the nearest band edge outside that
-    window; the remaining points repeat with bands twice as wide, and the last
-    level is a single band holding every centroid.
+    """Exact nearest centroid for centroid lists too large to embed in the plan.
+
+    Centroids are bucketed into square cells of ``grid_deg`` degrees. Each
+    point is joined (an equi-join on the cell id) to the centroids of its own
+    cell and the eight around it. The best of those is exact when it is closer
+    than anything outside that 3x3 block can be: a latitude edge is at least
+    R * dlat away, and a longitude edge at least R * asin(cos(lat) * sin(dlon)).
+    Points not settled this way repeat with cells twice as large; once a cell
+    spans 180 degrees the block holds every centroid. Each level is
+    checkpointed, so the plan stays flat however many levels run.
     """
-    pts = points.withColumn("__pid", F.monotonically_increasing_id())
-    valid = pts.filter(F.col(lat_col).isNotNull() & F.col(lon_col).isNotNull())
+    from citylake.config import checkpoint_root
+
+    checkpoint_root(points.sparkSession)
+    pts = points.withColumn("__pid", F.monotonically_increasing_id()).checkpoint()
     cents = centroids.select("zone_id", "zone_name", "borough", "lat", "lon", "list_position").filter(
         F.col("lat").isNotNull() & F.col("lon").isNotNull()
     )
-    km_per_deg = math.pi * EARTH_RADIUS_KM / 180.0
-    found = None
-    pending = valid.select("__pid", F.col(lat_col).alias("__lat"), F.col(lon_col).alias("__lon"))
+    pending = pts.filter(F.col(lat_col).isNotNull() & F.col(lon_col).isNotNull()).select(
+        "__pid", F.col(lat_col).alias("__lat"), F.col(lon_col).alias("__lon")
+    )
+    found = []
     width = grid_deg
     while True:
         last = width >= 180.0
-        band = F.floor((F.col("lat") + 90.0) / width).cast("long")
-        cb = cents.withColumn("__band", band)
-        pb = pending.withColumn("__b0", F.floor((F.col("__lat") + 90.0) / width).cast("long")).withColumn(
-            "__band", F.explode(F.array(F.col("__b0") - 1, F.col("__b0"), F.col("__b0") + 1))
+        cells = cents.select(
+            "*",
+            F.floor((F.col("lat") + 90.0) / width).cast("long").alias("__cy"),
+            F.floor((F.col("lon") + 180.0) / width).cast("long").alias("__cx"),
+        )
+        offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
+                            for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
+        probes = pending.select(
+            "*",
+            F.floor((F.col("__lat") + 90.0) / width).cast("long").alias("__y0"),
+            F.floor((F.col("__lon") + 180.0) / width).cast("long").alias("__x0"),
+        ).select("*", F.explode(offsets).alias("__o")).select(
+            "*", (F.col("__y0") + F.col("__o.dy")).alias("__cy"), (F.col("__x0") + F.col("__o.dx")).alias("__cx")
+        )
+        joined = probes.join(cells, ["__cy", "__cx"]).withColumn(
+            "__d", haversine_km("__lat", "__lon", "lat", "lon")
         )
-        joined = pb.join(cb, "__band").withColumn("__d", haversine_km("__lat", "__lon", "lat", "lon"))
         order = F.struct(F.round("__d", RANK_DECIMALS), F.col("list_position"))
-        best = joined.groupBy("__pid", "__lat", "__lon", "__b0").agg(
+        best = joined.groupBy("__pid", "__lat", "__lon", "__y0", "__x0").agg(
             F.min_by(F.struct("zone_id", "zone_name", "borough", F.col("__d").alias("distance_km")), order).alias("b"),
-            F.min(F.col("__d")).alias("__dmin"),
         )
-        lower_edge = (F.col("__b0") - 1) * width - 90.0
-        upper_edge = (F.col("__b0") + 2) * width - 90.0
-        margin = F.least(F.col("__lat") - lower_edge, upper_edge - F.col("__lat")) * km_per_deg
-        exact = F.lit(True) if last else (F.col("__dmin") < margin)
-        resolved = best.filter(exact).select("__pid", "b")
-        found = resolved if found is None else found.unionByName(resolved)
+        lat_margin = F.least(
+            F.col("__lat") - ((F.col("__y0") - 1) * width - 90.0),
+            ((F.col("__y0") + 2) * width - 90.0) - F.col("__lat"),
+        )
+        lon_gap = F.least(
+            F.col("__lon") - ((F.col("__x0") - 1) * width - 180.0),
+            ((F.col("__x0") + 2) * width - 180.0) - F.col("__lon"),
+        )
+        lon_margin = F.when(
+            lon_gap >= 90.0, F.lit(math.pi / 2)
+        ).otherwise(F.asin(F.cos(F.radians("__lat")) * F.sin(F.radians(lon_gap))))
+        margin_km = F.least(F.radians(lat_margin), lon_margin) * EARTH_RADIUS_KM
+        exact = F.lit(True) if last else (F.col("b.distance_km") < margin_km)
+        level = best.filter(exact).select("__pid", "b").checkpoint()
+        found.append(level)
         if last:
             break
-        pending = pending.join(resolved.select("__pid"), "__pid", "left_anti")
+        pending = pending.join(level.select("__pid"), "__pid", "left_anti").checkpoint()
+        if pending.isEmpty():
+            break
         width = min(width * 2.0, 180.0)
-    out = pts.join(found, "__pid", "left")
+    settled = found[0]
+    for level in found[1:]:
+        settled = settled.unionByName(level)
+    out = pts.join(settled, "__pid", "left")
     return out.select(
         *[F.col(c) for c in points.columns],
         F.col("b.zone_id").alias("taxi_zone_id"),
