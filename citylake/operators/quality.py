@@ -2,9 +2,8 @@
 
 Row-level checks on one table compile into a single aggregate over it: the
 row count, null counts, ranges and conditional counts are all columns of one
-``agg``. Check rows are then read off that one-row result with ``inline``,
-and Spark reuses the aggregate's exchange wherever several checks refer to
-it, so each table is scanned once per audit.
+``agg``. That one-row profile is persisted and every check row is read off
+it, so each table is scanned once for all of its row-level checks.
 """
 
 from __future__ import annotations
@@ -153,10 +152,15 @@ class GoldProfiles:
         return m
 
     def profile(self, name: str) -> DataFrame | None:
-        """The table's one-row profile, or None when the table cannot be read."""
+        """The table's one-row profile, or None when the table cannot be read.
+
+        Checks read different columns of the profile, and column pruning would
+        give each its own aggregate; persisting the one-row result keeps it to
+        a single pass over the table however many checks use it.
+        """
         if name not in self._profiles:
             df = self.frame(name)
-            self._profiles[name] = None if df is None else df.agg(*self._measures(name, df))
+            self._profiles[name] = None if df is None else df.agg(*self._measures(name, df)).persist()
         return self._profiles[name]
 
     def has(self, name: str, measure: str) -> bool:
@@ -415,7 +419,11 @@ def audit_check_rows(g: GoldProfiles) -> DataFrame:
 
 def gold_audit(g: GoldProfiles) -> DataFrame:
     """One verdict over all audit checks; only failing gating checks make it false."""
-    rows = audit_check_rows(g)
+    return audit_verdict(audit_check_rows(g))
+
+
+def audit_verdict(rows: DataFrame) -> DataFrame:
+    """Counts of checks, passes and failures from (passed, gating) rows, and the verdict."""
     return rows.agg(
         F.count(F.lit(1)).alias("checks"),
         F.count_if(F.col("passed")).alias("passed_checks"),
