@@ -60,23 +60,30 @@ def _centroid_rows(centroids: DataFrame, limit: int) -> list:
     return rows
 
 
+def _sql_string(v) -> str:
+    if v is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_double(v) -> str:
+    return "CAST(NULL AS DOUBLE)" if v is None else f"{float(v)!r}D"
+
+
+def _sql_int(v) -> str:
+    return "CAST(NULL AS INT)" if v is None else f"CAST({int(v)} AS INT)"
+
+
 def _embedded(rows: list) -> Column:
-    def lit_or_null(v, t):
-        return F.lit(v).cast(t) if v is not None else F.lit(None).cast(t)
-
-    return F.array(
-        *[
-            F.struct(
-                lit_or_null(r["zone_id"], T.IntegerType()).alias("zone_id"),
-                lit_or_null(r["zone_name"], T.StringType()).alias("zone_name"),
-                lit_or_null(r["borough"], T.StringType()).alias("borough"),
-                lit_or_null(r["lat"], T.DoubleType()).alias("lat"),
-                lit_or_null(r["lon"], T.DoubleType()).alias("lon"),
-                lit_or_null(r["list_position"], T.IntegerType()).alias("list_position"),
-            )
-            for r in rows
-        ]
-    )
+    """The centroid rows as one constant array of structs, built as a single SQL expression."""
+    structs = [
+        "named_struct("
+        f"'zone_id', {_sql_int(r['zone_id'])}, 'zone_name', {_sql_string(r['zone_name'])}, "
+        f"'borough', {_sql_string(r['borough'])}, 'lat', {_sql_double(r['lat'])}, "
+        f"'lon', {_sql_double(r['lon'])}, 'list_position', {_sql_int(r['list_position'])})"
+        for r in rows
+    ]
+    return F.expr("array(" + ", ".join(structs) + ")")
 
 
 def _nearest_from_array(lat: Column, lon: Column, zones: Column) -> Column:

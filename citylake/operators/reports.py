@@ -71,8 +71,9 @@ def flat_report(
 ) -> DataFrame:
     """The 16-field flat export report over the trip fact.
 
-    ``period`` is a label and filters nothing. Decimal places round half to
-    even on the exact values. Missing passenger or distance columns count as
+    ``period`` is a label and filters nothing; ``run_time`` is written as
+    given, in its own wall time. Decimal places round half to even on the
+    exact values. Missing passenger or distance columns count as
     0; an empty fact raises an error when the report runs.
     """
     cols = set(trip_fact.columns)
@@ -88,7 +89,6 @@ def flat_report(
         (F.count(to_units("avg_trip_distance", 2)) if "avg_trip_distance" in cols else zero_long).alias("dist_n"),
         _top_record(cols).alias("top"),
     )
-    ts = F.lit(run_time).cast("timestamp")
     revenue = dollars(F.col("rev_u").cast("decimal(38,0)") / 100)
     avg_fare = dollars(round_ratio_half_even("fare_u", "fare_n", 2, 2), separators=False)
     mean_dist = F.coalesce(round_ratio_half_even("dist_u", "dist_n", 2, 1), F.lit(0.0))
@@ -97,8 +97,8 @@ def flat_report(
     return agg.select(
         F.concat(F.lit(REPORT_TITLE), F.lit(period)).alias("report_title"),
         F.lit(period).alias("period"),
-        F.date_format(ts, "yyyy-MM-dd").alias("export_date"),
-        F.date_format(ts, "HH:mm:ss").alias("export_time"),
+        F.lit(run_time.strftime("%Y-%m-%d")).alias("export_date"),
+        F.lit(run_time.strftime("%H:%M:%S")).alias("export_time"),
         F.lit(source).alias("source"),
         F.coalesce(checked.cast("long"), F.col("row_count")).alias("row_count"),
         "total_trips",
@@ -164,12 +164,11 @@ def nested_report(
         F.first("summary", ignorenulls=True).alias("summary"),
         F.first("top_records", ignorenulls=True).alias("top_records"),
     )
-    ts = F.lit(run_time).cast("timestamp")
     doc = F.struct(
         F.struct(
             F.concat(F.lit(REPORT_TITLE), F.lit(period)).alias("report_title"),
             F.lit(period).alias("period"),
-            F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss").alias("generated_at"),
+            F.lit(run_time.strftime("%Y-%m-%dT%H:%M:%S")).alias("generated_at"),
             F.lit(source).alias("source"),
         ).alias("metadata"),
         F.col("summary"),

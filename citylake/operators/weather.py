@@ -15,7 +15,7 @@ replaying fetches or applying them in any order gives the same table.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -219,6 +219,9 @@ def upsert_series(parsed: DataFrame, fetch_times: DataFrame) -> DataFrame:
 
 
 def _ts(value: str | datetime) -> Column:
+    """A timestamp literal; a datetime without a zone is read as UTC."""
+    if isinstance(value, datetime) and value.tzinfo is None:
+        value = value.replace(tzinfo=timezone.utc)
     return F.lit(value).cast("timestamp")
 
 

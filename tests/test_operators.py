@@ -128,6 +128,14 @@ def test_nearest_zone_ties_and_nulls(spark):
     assert got == {1: (4, "A", "Y"), 2: (None, "Unknown", "Unknown"), 3: (9, "C", "Z")}
 
 
+def test_nearest_zone_keeps_names_exactly(spark):
+    name = "O'Brien \\ Yard \u00f1 "  # made-up zone name with a quote, a backslash and a trailing space
+    zones = _zones(spark, [(1, name, "Boro's", 40.7, -74.0, 1)])
+    pts = spark.createDataFrame([(1, 40.71, -74.0)], "id long, latitude double, longitude double")
+    row = geo.nearest_zone(pts, zones).collect()[0]
+    assert row.taxi_zone_name == name and row.borough == "Boro's"
+
+
 def test_nearest_zone_with_no_centroids(spark):
     pts = spark.createDataFrame([(1, 40.71, -74.0)], "id long, latitude double, longitude double")
     row = geo.nearest_zone(pts, _zones(spark, [])).collect()[0]
