@@ -453,6 +453,169 @@ SELECT f.fetch_id, f.location, CAST(f.n AS INTEGER) AS records_fetched,
 FROM f LEFT JOIN k ON f.fetch_id = k.fetch_id
 """
 
+# The calendar dimension's keys for 2025-2026.
+CALENDAR_KEYS_SQL = """
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key,
+       dayofweek(d) IN (0, 6) AS is_weekend
+FROM (SELECT unnest(generate_series(DATE '2025-01-01', DATE '2026-12-31', INTERVAL 1 DAY))::DATE AS d)
+"""
+
+# Fact date keys missing from the calendar.
+ORPHAN_KEYS_SQL = f"""
+WITH {_FACT}, {_AIR}, cal AS ({CALENDAR_KEYS_SQL})
+SELECT 'FactTaxiDaily' AS fact, date_key FROM (SELECT date_key FROM fact EXCEPT SELECT date_key FROM cal)
+UNION ALL
+SELECT 'FactAirQualityDaily', date_key FROM (SELECT date_key FROM air EXCEPT SELECT date_key FROM cal)
+"""
+
+# Trips and PM2.5 on weekdays against weekends.
+WEEKDAY_WEEKEND_SQL = f"""
+WITH {_FACT}, {_AIR}, cal AS ({CALENDAR_KEYS_SQL}),
+t AS (SELECT cal.is_weekend, count(DISTINCT fact.date_key) AS trip_days, CAST(sum(total_trips) AS BIGINT) AS total_trips
+      FROM fact JOIN cal ON fact.date_key = cal.date_key GROUP BY 1),
+a AS (SELECT cal.is_weekend, avg(CAST(pm25 AS DOUBLE)) AS avg_pm25
+      FROM air JOIN cal ON air.date_key = cal.date_key WHERE pm25 IS NOT NULL GROUP BY 1)
+SELECT coalesce(t.is_weekend, a.is_weekend) AS is_weekend, coalesce(t.trip_days, 0) AS trip_days, t.total_trips,
+       CASE WHEN coalesce(t.trip_days, 0) > 0 THEN CAST(t.total_trips AS DOUBLE) / t.trip_days END AS avg_daily_trips,
+       a.avg_pm25
+FROM t FULL OUTER JOIN a ON t.is_weekend = a.is_weekend
+"""
+
+# Busiest zones joined to their PM2.5, each as a percentage of its maximum.
+ZONE_DEMAND_VS_POLLUTION_SQL = f"""
+WITH top AS ({TOP_ZONES_BY_TRIPS_SQL}), pm AS ({ZONE_PM25_SQL}),
+j AS (SELECT top.pickup_zone_id, top.trips, top.avg_fare, pm.avg_pm25
+      FROM top JOIN pm ON top.pickup_zone_id = pm.taxi_zone_id)
+SELECT pickup_zone_id, trips, avg_fare, avg_pm25,
+       CASE WHEN max(trips) OVER () <> 0 THEN 100.0 * trips / max(trips) OVER () END AS trips_pct,
+       CASE WHEN max(avg_pm25) OVER () <> 0 THEN 100.0 * avg_pm25 / max(avg_pm25) OVER () END AS pm25_pct
+FROM j
+"""
+
+# Summary of the daily trip series and the daily PM2.5 series.
+SERIES_SUMMARY_SQL = f"""
+WITH t AS ({DAILY_TRIPS_SQL}), p AS ({DAILY_PM25_SQL}),
+s AS (SELECT 'trips' AS series, min(date_key) AS first_date_key, max(date_key) AS last_date_key, count(*) AS days,
+             avg(CAST(total_trips AS DOUBLE)) AS mean_value, max(CAST(total_trips AS DOUBLE)) AS max_value FROM t
+      UNION ALL
+      SELECT 'pm25', min(date_key), max(date_key), count(*), avg(avg_pm25), max(avg_pm25) FROM p)
+SELECT *, CASE WHEN max_value > 0 THEN mean_value * 100 / max_value ELSE 0.0 END AS mean_pct_of_max FROM s
+"""
+
+# Headline trips and revenue in millions with the air-quality means.
+KEY_METRICS_SQL = f"""
+WITH y AS ({YEARLY_MOBILITY_SQL}), q AS ({AIR_QUALITY_MEANS_SQL})
+SELECT CAST(sum(y.total_trips) AS DOUBLE) / 1e6 AS trips_millions,
+       CAST(sum(CAST(round(y.total_revenue * 100) AS HUGEINT)) AS DOUBLE) / 1e8 AS revenue_millions,
+       any_value(q.avg_pm25) AS avg_pm25, any_value(q.avg_aqi) AS avg_aqi
+FROM y, q
+"""
+
+# The five fact rows with the largest revenue, formatted.
+TOP_REVENUE_RECORDS_SQL = f"""
+WITH {_FACT},
+r AS (SELECT *, row_number() OVER (ORDER BY total_fare DESC, date_key, pickup_zone_id, dropoff_zone_id) AS rk
+      FROM fact WHERE total_fare IS NOT NULL)
+SELECT CAST(rk AS INTEGER) AS rank, date_key, pickup_zone_id, total_trips,
+       '$' || format('{{:,.2f}}', total_fare) AS revenue, '$' || format('{{:,.2f}}', avg_fare) AS avg_fare
+FROM r WHERE rk <= 5
+"""
+
+# The station dimension.
+DIM_ZONE_SQL = f"""
+WITH {_LOCATIONS},
+s AS (SELECT landed_at, page, location_index, l, generate_subscripts(l.sensors, 1) - 1 AS sensor_index FROM loc),
+f AS (SELECT l.id AS location_id, coalesce(l.name, 'Unknown') AS location_name,
+             l.coordinates.latitude AS latitude, l.coordinates.longitude AS longitude,
+             row_number() OVER (PARTITION BY l.id ORDER BY landed_at, page, location_index, sensor_index) AS k
+      FROM s),
+s1 AS (SELECT * FROM f WHERE k = 1),
+c AS (SELECT s1.location_id, z.zone_id, z.zone_name, z.borough, z.list_position,
+             {_HAVERSINE.format(lat1='s1.latitude', lon1='s1.longitude', lat2='z.lat', lon2='z.lon')} AS d
+      FROM s1 JOIN taxi_zones z ON s1.latitude IS NOT NULL AND s1.longitude IS NOT NULL),
+b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY round(d, 9), list_position) AS r
+                     FROM c) WHERE r = 1)
+SELECT s1.location_id AS zone_key, s1.location_id AS zone_id, s1.location_name AS zone_name,
+       coalesce(b.borough, 'Unknown') AS borough, b.zone_id AS taxi_zone_id,
+       coalesce(b.zone_name, 'Unknown') AS taxi_zone_name, s1.latitude, s1.longitude
+FROM s1 LEFT JOIN b ON s1.location_id = b.location_id
+"""
+
+_SERIES = f"series AS ({WEATHER_UPSERT_SQL})"
+
+# One site's temperatures over the seven days before 2025-11-01.
+WEATHER_RANGE_SQL = f"""
+WITH {_SERIES}
+SELECT location, ts, temperature_c AS value FROM series
+WHERE location = 'grid-central' AND ts >= TIMESTAMP '2025-10-25 00:00:00' AND ts < TIMESTAMP '2025-11-01 00:00:00'
+  AND temperature_c IS NOT NULL
+"""
+
+# Legend statistics of the hourly series.
+WEATHER_SERIES_STATS_SQL = f"""
+WITH h AS ({WEATHER_HOURLY_MEAN_SQL}),
+l AS (SELECT location, 'temperature_c' AS field, temperature_c AS v FROM h
+      UNION ALL SELECT location, 'humidity_pct', humidity_pct FROM h
+      UNION ALL SELECT location, 'wind_speed_kmh', wind_speed_kmh FROM h)
+SELECT location, field, avg(v) AS mean_value, max(v) AS max_value,
+       CASE WHEN field <> 'wind_speed_kmh' THEN min(v) END AS min_value
+FROM l WHERE v IS NOT NULL GROUP BY 1, 2
+"""
+
+# Latest temperature and humidity in the hour before 2025-11-01.
+WEATHER_LATEST_READING_SQL = f"""
+WITH {_SERIES},
+r AS (SELECT * FROM series WHERE ts >= TIMESTAMP '2025-10-31 23:00:00' AND ts < TIMESTAMP '2025-11-01 00:00:00'),
+l AS (SELECT location, 'temperature_c' AS field, ts, temperature_c AS value FROM r WHERE temperature_c IS NOT NULL
+      UNION ALL SELECT location, 'humidity_pct', ts, humidity_pct FROM r WHERE humidity_pct IS NOT NULL)
+SELECT location, field, max(ts) AS ts, max_by(value, ts) AS value FROM l GROUP BY 1, 2
+"""
+
+_BAND = """CASE WHEN field = 'temperature_c' THEN
+         CASE WHEN value >= 30 THEN 'red' WHEN value >= 20 THEN 'orange' WHEN value >= 10 THEN 'yellow'
+              WHEN value >= 0 THEN 'green' ELSE 'blue' END
+       ELSE CASE WHEN value >= 80 THEN 'blue' WHEN value >= 50 THEN 'green' WHEN value >= 30 THEN 'orange'
+              ELSE 'red' END END"""
+
+# The latest readings colour-banded.
+WEATHER_THRESHOLD_BANDS_SQL = f"""
+WITH l AS ({WEATHER_LATEST_READING_SQL})
+SELECT location, field, value, {_BAND} AS band FROM l
+"""
+
+# All dashboard panels per site.
+WEATHER_DASHBOARD_SQL = f"""
+WITH h AS ({WEATHER_HOURLY_MEAN_SQL}),
+r AS (SELECT * FROM h WHERE window_start >= TIMESTAMP '2025-10-25 00:00:00'
+                        AND window_start < TIMESTAMP '2025-11-01 00:00:00'),
+s AS (SELECT location, avg(temperature_c) AS temp_mean, max(temperature_c) AS temp_max, min(temperature_c) AS temp_min,
+             avg(humidity_pct) AS humidity_mean, max(humidity_pct) AS humidity_max, min(humidity_pct) AS humidity_min,
+             avg(wind_speed_kmh) AS wind_mean, max(wind_speed_kmh) AS wind_max
+      FROM r GROUP BY 1),
+b AS ({WEATHER_THRESHOLD_BANDS_SQL}),
+p AS (SELECT location,
+             max(value) FILTER (WHERE field = 'temperature_c') AS latest_temperature,
+             max(band) FILTER (WHERE field = 'temperature_c') AS temperature_band,
+             max(value) FILTER (WHERE field = 'humidity_pct') AS latest_humidity,
+             max(band) FILTER (WHERE field = 'humidity_pct') AS humidity_band
+      FROM b GROUP BY 1)
+SELECT s.*, p.latest_temperature, p.temperature_band, p.latest_humidity, p.humidity_band
+FROM s LEFT JOIN p ON s.location = p.location
+"""
+
+# Tagged points, one per present field.
+WEATHER_POINTS_SQL = f"""
+WITH {_WEATHER},
+l AS (SELECT location, fetch_id, date_trunc('second', ts) AS ts, 'temperature_c' AS field, temperature_c AS value FROM sparse
+      UNION ALL SELECT location, fetch_id, date_trunc('second', ts), 'humidity_pct', humidity_pct FROM sparse
+      UNION ALL SELECT location, fetch_id, date_trunc('second', ts), 'precipitation_mm', precipitation_mm FROM sparse
+      UNION ALL SELECT location, fetch_id, date_trunc('second', ts), 'wind_speed_kmh', wind_speed_kmh FROM sparse
+      UNION ALL SELECT location, fetch_id, date_trunc('second', ts), 'pressure_hpa', pressure_hpa FROM sparse
+      UNION ALL SELECT location, fetch_id, date_trunc('second', ts), 'cloud_cover_pct', cloud_cover_pct FROM sparse)
+SELECT 'weather' AS measurement, 'New York' AS city, 'forecast-api' AS source, location, fetch_id, ts, field, value
+FROM l WHERE value IS NOT NULL
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "silver_taxi_trips": CLEANED_TAXI_TRIPS_SQL,
@@ -492,4 +655,17 @@ REFERENCE_SQL = {
     "weather_upsert": WEATHER_UPSERT_SQL,
     "weather_hourly_mean": WEATHER_HOURLY_MEAN_SQL,
     "weather_ingest_run_stats": WEATHER_INGEST_RUN_STATS_SQL,
+    "orphan_keys": ORPHAN_KEYS_SQL,
+    "weekday_weekend_star_join": WEEKDAY_WEEKEND_SQL,
+    "q2_zone_demand_vs_pollution": ZONE_DEMAND_VS_POLLUTION_SQL,
+    "q1_series_summary": SERIES_SUMMARY_SQL,
+    "q4_key_metrics": KEY_METRICS_SQL,
+    "top_revenue_records": TOP_REVENUE_RECORDS_SQL,
+    "gold_dim_zone": DIM_ZONE_SQL,
+    "weather_range": WEATHER_RANGE_SQL,
+    "weather_series_stats": WEATHER_SERIES_STATS_SQL,
+    "weather_latest_reading": WEATHER_LATEST_READING_SQL,
+    "weather_threshold_bands": WEATHER_THRESHOLD_BANDS_SQL,
+    "weather_dashboard": WEATHER_DASHBOARD_SQL,
+    "weather_points": WEATHER_POINTS_SQL,
 }
