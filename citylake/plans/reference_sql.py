@@ -616,6 +616,216 @@ SELECT 'weather' AS measurement, 'New York' AS city, 'forecast-api' AS source, l
 FROM l WHERE value IS NOT NULL
 """
 
+# The calendar dimension's checked columns for 2025-2026.
+CALENDAR_SQL = """
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS full_date,
+       CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month
+FROM (SELECT unnest(generate_series(DATE '2025-01-01', DATE '2026-12-31', INTERVAL 1 DAY))::DATE AS d)
+"""
+
+_GOLD = (f"cal AS ({CALENDAR_SQL}), fx AS ({DIM_FX_SQL}), gdp AS ({DIM_GDP_SQL}), zone AS ({DIM_ZONE_SQL}), "
+         f"{_FACT}, {_AIR}")
+
+# Row counts of the Gold tables against their bands.
+CHECK_ROW_COUNTS_SQL = f"""
+WITH {_GOLD},
+c AS (SELECT 'DimDate' AS table_name, count(*) AS row_count, 365 AS min_rows, 1000 AS max_rows FROM cal
+      UNION ALL SELECT 'DimFX', count(*), 1000, 10000 FROM fx
+      UNION ALL SELECT 'DimGDP', count(*), 50, 100 FROM gdp
+      UNION ALL SELECT 'DimZone', count(*), 10, 200 FROM zone
+      UNION ALL SELECT 'FactTaxiDaily', count(*), 100000, 500000 FROM fact
+      UNION ALL SELECT 'FactAirQualityDaily', count(*), 100, 5000 FROM air)
+SELECT table_name, row_count, CAST(min_rows AS BIGINT) AS min_rows, CAST(max_rows AS BIGINT) AS max_rows,
+       row_count BETWEEN min_rows AND max_rows AS passed, true AS gating FROM c
+"""
+
+
+def _null_counts(table: str, alias: str, columns: tuple[str, ...]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count "
+        f"FROM {alias}" for c in columns)
+
+
+# Nulls in the critical columns.
+CHECK_CRITICAL_NULLS_SQL = f"""
+WITH {_GOLD},
+n AS ({_null_counts('FactTaxiDaily', 'fact', ('date_key', 'pickup_zone_id', 'total_trips', 'total_fare'))}
+      UNION ALL {_null_counts('FactAirQualityDaily', 'air', ('date_key', 'location_id'))}
+      UNION ALL {_null_counts('DimDate', 'cal', ('date_key', 'full_date', 'year', 'month'))}
+      UNION ALL {_null_counts('DimFX', 'fx', ('fx_key', 'fx_date', 'usd_eur_rate'))}
+      UNION ALL {_null_counts('DimGDP', 'gdp', ('gdp_key', 'year', 'gdp_usd'))}
+      UNION ALL {_null_counts('DimZone', 'zone', ('zone_key', 'zone_id'))})
+SELECT table_name, column_name, null_count, null_count = 0 AS passed, true AS gating FROM n
+"""
+
+# Minimum, maximum and mean of four columns against their bounds.
+CHECK_VALUE_RANGES_SQL = f"""
+WITH {_GOLD},
+r AS (SELECT 'FactTaxiDaily' AS table_name, 'avg_fare' AS column_name, min(avg_fare) AS min_value,
+             max(avg_fare) AS max_value, avg(avg_fare) AS mean_value, 0.0 AS lower, 1000.0 AS upper, true AS gating,
+             false AS exclusive FROM fact
+      UNION ALL SELECT 'FactTaxiDaily', 'total_trips', min(total_trips), max(total_trips), avg(total_trips), 0.0,
+             NULL, false, true FROM fact
+      UNION ALL SELECT 'DimFX', 'usd_eur_rate', min(CAST(usd_eur_rate AS DOUBLE)), max(CAST(usd_eur_rate AS DOUBLE)),
+             avg(CAST(usd_eur_rate AS DOUBLE)), 0.5, 2.0, true, false FROM fx
+      UNION ALL SELECT 'FactAirQualityDaily', 'pm25', min(CAST(pm25 AS DOUBLE)), max(CAST(pm25 AS DOUBLE)),
+             avg(CAST(pm25 AS DOUBLE)), 0.0, 500.0, false, false FROM air)
+SELECT table_name, column_name, CAST(min_value AS DOUBLE) AS min_value, CAST(max_value AS DOUBLE) AS max_value,
+       CAST(mean_value AS DOUBLE) AS mean_value, CAST(lower AS DOUBLE) AS lower, CAST(upper AS DOUBLE) AS upper,
+       coalesce(min_value IS NOT NULL AND (CASE WHEN exclusive THEN min_value > lower ELSE min_value >= lower END)
+                AND (upper IS NULL OR max_value <= upper), false) AS passed,
+       gating
+FROM r
+"""
+
+# Shared zones between the trip fact's pickups and the air-quality fact.
+CHECK_KEY_OVERLAP_SQL = f"""
+WITH {_FACT}, {_AIR},
+p AS (SELECT DISTINCT pickup_zone_id AS z FROM fact WHERE pickup_zone_id IS NOT NULL),
+a AS (SELECT DISTINCT taxi_zone_id AS z FROM air WHERE taxi_zone_id IS NOT NULL),
+s AS (SELECT (SELECT count(*) FROM p) AS pickup_zones, (SELECT count(*) FROM a) AS aq_zones,
+             (SELECT count(*) FROM p JOIN a ON p.z = a.z) AS shared_zones)
+SELECT pickup_zones, aq_zones, shared_zones, shared_zones > 0 AS passed, true AS gating FROM s
+"""
+
+# Orphan date keys per fact.
+CHECK_REFERENTIAL_INTEGRITY_SQL = f"""
+WITH o AS ({ORPHAN_KEYS_SQL}),
+f AS (SELECT 'FactTaxiDaily' AS fact, true AS gating UNION ALL SELECT 'FactAirQualityDaily', false)
+SELECT f.fact, count(o.fact) AS orphan_keys, count(o.fact) = 0 AS passed, any_value(f.gating) AS gating
+FROM f LEFT JOIN o ON f.fact = o.fact GROUP BY f.fact
+"""
+
+# The calendar's key range against the trip fact's.
+CHECK_PERIOD_COVERAGE_SQL = f"""
+WITH cal AS ({CALENDAR_SQL}), {_FACT},
+r AS (SELECT (SELECT min(date_key) FROM cal) AS calendar_min, (SELECT max(date_key) FROM cal) AS calendar_max,
+             (SELECT min(date_key) FROM fact) AS fact_min, (SELECT max(date_key) FROM fact) AS fact_max)
+SELECT *, coalesce(calendar_min <= fact_min AND fact_max <= calendar_max, false) AS passed, false AS gating FROM r
+"""
+
+# Share of low-PM2.5 station-days with a low AQI.
+CHECK_AQI_CONSISTENCY_SQL = f"""
+WITH {_AIR},
+c AS (SELECT count(*) FILTER (WHERE pm25 <= 12) AS eligible,
+             count(*) FILTER (WHERE pm25 <= 12 AND aqi <= 50) AS consistent FROM air)
+SELECT eligible, consistent, CASE WHEN eligible > 0 THEN CAST(consistent AS DOUBLE) / eligible END AS ratio,
+       eligible = 0 AS skipped,
+       eligible = 0 OR coalesce(CAST(consistent AS DOUBLE) / nullif(eligible, 0) >= 0.9, false) AS passed,
+       false AS gating
+FROM c
+"""
+
+# Five headline aggregates against plausible ranges.
+CHECK_PLAUSIBILITY_SQL = f"""
+WITH {_GOLD},
+o AS (SELECT 'mean_fare' AS "check", (SELECT avg(avg_fare) FROM fact) AS observed, 15.0 AS lower, 50.0 AS upper,
+             false AS warn_only
+      UNION ALL SELECT 'mean_rate_2025_10', (SELECT avg(CAST(usd_eur_rate AS DOUBLE)) FROM fx
+             WHERE year(fx_date) = 2025 AND month(fx_date) = 10), 1.0, 1.25, true
+      UNION ALL SELECT 'mean_pm25', (SELECT avg(CAST(pm25 AS DOUBLE)) FROM air), 2.0, 25.0, false
+      UNION ALL SELECT 'total_trips', (SELECT CAST(sum(total_trips) AS DOUBLE) FROM fact), 2000000.0, 6000000.0, false
+      UNION ALL SELECT 'gdp_2023', (SELECT max(CAST(gdp_usd AS DOUBLE)) FROM gdp
+             WHERE country_code = 'US' AND year = 2023), 25e12, 32e12, true)
+SELECT "check", CAST(observed AS DOUBLE) AS observed, CAST(lower AS DOUBLE) AS lower, CAST(upper AS DOUBLE) AS upper,
+       CASE WHEN observed IS NULL THEN warn_only ELSE observed BETWEEN lower AND upper END AS passed, true AS gating
+FROM o
+"""
+
+# The whole audit's verdict.
+GOLD_AUDIT_SQL = f"""
+WITH r AS (
+  SELECT passed, gating FROM ({CHECK_ROW_COUNTS_SQL})
+  UNION ALL SELECT passed, gating FROM ({CHECK_CRITICAL_NULLS_SQL})
+  UNION ALL SELECT passed, gating FROM ({CHECK_VALUE_RANGES_SQL})
+  UNION ALL SELECT passed, gating FROM ({CHECK_KEY_OVERLAP_SQL})
+  UNION ALL SELECT passed, gating FROM ({CHECK_REFERENTIAL_INTEGRITY_SQL})
+  UNION ALL SELECT passed, gating FROM ({CHECK_PERIOD_COVERAGE_SQL})
+  UNION ALL SELECT passed, gating FROM ({CHECK_AQI_CONSISTENCY_SQL})
+  UNION ALL SELECT passed, gating FROM ({CHECK_PLAUSIBILITY_SQL}))
+SELECT count(*) AS checks, count(*) FILTER (WHERE passed) AS passed_checks,
+       count(*) FILTER (WHERE NOT passed) AS failed_checks,
+       count(*) FILTER (WHERE NOT passed AND gating) AS failed_gating,
+       count(*) FILTER (WHERE NOT passed AND gating) = 0 AS verdict
+FROM r
+"""
+
+
+def _rule_sql(suite: str, ordinal: int, kind: str, column: str, lo=None, hi=None, nulls: str = "fail") -> str:
+    """One expectation's result row over the trip fact, as SQL."""
+    n = "count(*)"
+    missing = f"({column} IS NULL OR isnan(CAST({column} AS DOUBLE)))"
+    if kind == "exists":
+        return (f"SELECT '{suite}' AS suite, {ordinal} AS ordinal, 'exists' AS rule, '{column}' AS column_name, "
+                f"true AS passed, {n} AS element_count, CAST(0 AS BIGINT) AS unexpected_count, 0.0 AS unexpected_pct, "
+                f"CAST(NULL AS DOUBLE) AS observed_min, CAST(NULL AS DOUBLE) AS observed_max FROM fact")
+    if kind == "not_null":
+        bad = missing
+    elif kind == "between":
+        inside = " AND ".join([f"{column} >= {lo}"] * (lo is not None) + [f"{column} <= {hi}"] * (hi is not None))
+        bad = f"(CASE WHEN {missing} THEN {'true' if nulls == 'fail' else 'false'} ELSE NOT ({inside}) END)"
+    elif kind == "positive":
+        bad = f"(CASE WHEN {missing} THEN true ELSE NOT ({column} > 0) END)"
+    else:
+        bad = f"(CASE WHEN {missing} THEN false ELSE {column} <= {lo} END)"
+    cnt = f"count(*) FILTER (WHERE {bad})"
+    mm = (f"CAST(min({column}) FILTER (WHERE NOT {missing}) AS DOUBLE), "
+          f"CAST(max({column}) FILTER (WHERE NOT {missing}) AS DOUBLE)") if kind == "between" else \
+        "CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE)"
+    passed = f"CASE WHEN {n} = 0 THEN true ELSE {cnt} = 0 END" if kind == "not_null" else f"{cnt} = 0"
+    return (f"SELECT '{suite}', {ordinal}, '{kind}', '{column}', {passed}, {n}, {cnt}, "
+            f"CASE WHEN {n} = 0 THEN 0.0 ELSE 100.0 * {cnt} / {n} END, {mm} FROM fact")
+
+
+def _suite_rules(suite: str) -> list[tuple]:
+    six = ["date_key", "pickup_zone_id", "dropoff_zone_id", "total_trips", "total_fare", "avg_fare"]
+    nulls = "ignore" if suite == "validator" else "fail"
+    common = [("not_null", "date_key"), ("not_null", "pickup_zone_id"), ("not_null", "total_trips"),
+              ("between", "total_trips", 1, 1000000, nulls), ("between", "avg_fare", 1, 500, nulls),
+              ("between", "pickup_zone_id", 1, 265, nulls)]
+    if suite == "service":
+        return [("exists", c) for c in six] + common + [("positive", "total_fare")]
+    if suite == "validator":
+        return [("exists", c) for c in six] + common + [("between", "date_key", 20250101, 20261231, "ignore"),
+                                                         ("greater_than", "total_distance", 0)]
+    return [("exists", c) for c in ("date_key", "pickup_zone_id", "total_trips", "total_fare")] + common + [
+        ("positive", "total_distance"), ("positive", "total_fare")]
+
+
+def _suite_sql(suite: str) -> str:
+    return " UNION ALL ".join(_rule_sql(suite, i, *r) for i, r in enumerate(_suite_rules(suite), start=1))
+
+
+# The three preset suites on the trip fact.
+TAXI_QUALITY_SUITES_SQL = f"""
+WITH {_FACT}
+SELECT suite, CAST(ordinal AS INTEGER) AS ordinal, rule, column_name, passed, CAST(element_count AS BIGINT) AS element_count,
+       CAST(unexpected_count AS BIGINT) AS unexpected_count, CAST(unexpected_pct AS DOUBLE) AS unexpected_pct,
+       observed_min, observed_max
+FROM ({_suite_sql('service')} UNION ALL {_suite_sql('validator')} UNION ALL {_suite_sql('bot')})
+"""
+
+# The 'service' suite alone.
+RUN_EXPECTATION_SUITE_SQL = f"""
+SELECT ordinal, rule, column_name, passed, element_count, unexpected_count, unexpected_pct, observed_min, observed_max
+FROM ({TAXI_QUALITY_SUITES_SQL}) WHERE suite = 'service'
+"""
+
+# Per-suite totals.
+SUITE_SUMMARY_SQL = f"""
+WITH r AS ({TAXI_QUALITY_SUITES_SQL})
+SELECT suite, max(element_count) AS rows_checked, count(*) AS evaluated, count(*) FILTER (WHERE passed) AS passed_rules,
+       count(*) FILTER (WHERE NOT passed) AS failed_rules,
+       100.0 * count(*) FILTER (WHERE passed) / count(*) AS success_pct,
+       count(*) FILTER (WHERE NOT passed) = 0 AS success
+FROM r GROUP BY 1
+"""
+
+# Failed rules in suite order.
+FAILED_CHECKS_SQL = f"""
+SELECT suite, ordinal, rule, column_name, unexpected_count FROM ({TAXI_QUALITY_SUITES_SQL}) WHERE NOT passed
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "silver_taxi_trips": CLEANED_TAXI_TRIPS_SQL,
@@ -668,4 +878,17 @@ REFERENCE_SQL = {
     "weather_threshold_bands": WEATHER_THRESHOLD_BANDS_SQL,
     "weather_dashboard": WEATHER_DASHBOARD_SQL,
     "weather_points": WEATHER_POINTS_SQL,
+    "check_row_counts": CHECK_ROW_COUNTS_SQL,
+    "check_critical_nulls": CHECK_CRITICAL_NULLS_SQL,
+    "check_value_ranges": CHECK_VALUE_RANGES_SQL,
+    "check_key_overlap": CHECK_KEY_OVERLAP_SQL,
+    "check_referential_integrity": CHECK_REFERENTIAL_INTEGRITY_SQL,
+    "check_period_coverage": CHECK_PERIOD_COVERAGE_SQL,
+    "check_aqi_consistency": CHECK_AQI_CONSISTENCY_SQL,
+    "check_plausibility": CHECK_PLAUSIBILITY_SQL,
+    "gold_audit": GOLD_AUDIT_SQL,
+    "taxi_quality_suites": TAXI_QUALITY_SUITES_SQL,
+    "run_expectation_suite": RUN_EXPECTATION_SUITE_SQL,
+    "suite_summary": SUITE_SUMMARY_SQL,
+    "failed_checks": FAILED_CHECKS_SQL,
 }
