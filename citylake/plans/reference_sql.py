@@ -826,6 +826,116 @@ FAILED_CHECKS_SQL = f"""
 SELECT suite, ordinal, rule, column_name, unexpected_count FROM ({TAXI_QUALITY_SUITES_SQL}) WHERE NOT passed
 """
 
+# The full calendar dimension for 2025-2026 (Sunday = 1, ISO weeks).
+DIM_DATE_SQL = """
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS full_date, CAST(year(d) AS INTEGER) AS year,
+       CAST(quarter(d) AS INTEGER) AS quarter, CAST(month(d) AS INTEGER) AS month, strftime(d, '%B') AS month_name,
+       CAST(weekofyear(d) AS INTEGER) AS week, CAST(dayofweek(d) + 1 AS INTEGER) AS day_of_week,
+       strftime(d, '%A') AS day_name, dayofweek(d) IN (0, 6) AS is_weekend
+FROM (SELECT unnest(generate_series(DATE '2025-01-01', DATE '2026-12-31', INTERVAL 1 DAY))::DATE AS d)
+"""
+
+# Rows written by the Silver refresh.
+BRONZE_TO_SILVER_REFRESH_SQL = f"""
+SELECT 'cleaned_taxi_trips' AS table_name, count(*) AS rows_written FROM ({CLEANED_TAXI_TRIPS_SQL})
+UNION ALL SELECT 'cleaned_gdp', count(*) FROM ({CLEANED_GDP_SQL})
+UNION ALL SELECT 'cleaned_fx_rates', count(*) FROM ({CLEANED_FX_RATES_SQL})
+"""
+
+# Rows written by the Gold refresh.
+SILVER_TO_GOLD_REFRESH_SQL = f"""
+SELECT 'DimDate' AS table_name, count(*) AS rows_written FROM ({DIM_DATE_SQL})
+UNION ALL SELECT 'DimFX', count(*) FROM ({DIM_FX_SQL})
+UNION ALL SELECT 'DimGDP', count(*) FROM ({DIM_GDP_SQL})
+UNION ALL SELECT 'FactTaxiDaily', count(*) FROM ({FACT_TAXI_DAILY_SQL})
+"""
+
+# Rows written by the air-quality refresh; nothing when no station has a sensor.
+AIR_QUALITY_TO_GOLD_REFRESH_SQL = f"""
+WITH z AS ({DIM_ZONE_SQL}), a AS ({FACT_AIR_QUALITY_DAILY_SQL})
+SELECT 'DimZone' AS table_name, (SELECT count(*) FROM z) AS rows_written WHERE (SELECT count(*) FROM z) > 0
+UNION ALL SELECT 'FactAirQualityDaily', (SELECT count(*) FROM a) WHERE (SELECT count(*) FROM z) > 0
+"""
+
+# Rows written to every layer table.
+MEDALLION_REFRESH_SQL = f"""
+SELECT 'silver' AS layer, table_name, rows_written FROM ({BRONZE_TO_SILVER_REFRESH_SQL})
+UNION ALL SELECT 'gold', table_name, rows_written FROM ({SILVER_TO_GOLD_REFRESH_SQL})
+UNION ALL SELECT 'gold', table_name, rows_written FROM ({AIR_QUALITY_TO_GOLD_REFRESH_SQL})
+"""
+
+# Gold metrics as (metric, value) rows.
+GOLD_SUMMARY_SQL = f"""
+WITH cal AS ({DIM_DATE_SQL}), fx AS ({DIM_FX_SQL}), gdp AS ({DIM_GDP_SQL}), zone AS ({DIM_ZONE_SQL}), {_FACT}, {_AIR}
+SELECT 'rows_DimDate' AS metric, CAST(count(*) AS DOUBLE) AS value FROM cal
+UNION ALL SELECT 'rows_DimFX', count(*) FROM fx
+UNION ALL SELECT 'avg_usd_eur_rate', avg(CAST(usd_eur_rate AS DOUBLE)) FROM fx
+UNION ALL SELECT 'rows_DimGDP', count(*) FROM gdp
+UNION ALL SELECT 'rows_DimZone', count(*) FROM zone
+UNION ALL SELECT 'rows_FactTaxiDaily', count(*) FROM fact
+UNION ALL SELECT 'total_trips', sum(total_trips) FROM fact
+UNION ALL SELECT 'total_revenue', CAST(sum(CAST(round(total_fare * 100) AS HUGEINT)) AS DOUBLE) / 100 FROM fact
+UNION ALL SELECT 'rows_FactAirQualityDaily', count(*) FROM air
+UNION ALL SELECT 'avg_pm25', avg(CAST(pm25 AS DOUBLE)) FROM air WHERE pm25 IS NOT NULL
+UNION ALL SELECT 'avg_aqi', avg(CAST(aqi AS DOUBLE)) FROM air WHERE pm25 IS NOT NULL
+"""
+
+# Hourly weather rows, four fields, missing positions as 0.0.
+WEATHER_PARSE_PADDED_SQL = """
+WITH b AS (
+  SELECT DISTINCT ON (fetch_id) fetch_id, location,
+         from_json(body, '{"utc_offset_seconds":"BIGINT","hourly":{"time":["VARCHAR"],"temperature_2m":["VARCHAR"],
+           "relative_humidity_2m":["VARCHAR"],"precipitation":["VARCHAR"],"wind_speed_10m":["VARCHAR"]}}') AS j
+  FROM weather_fetches WHERE json_valid(body)),
+e AS (SELECT fetch_id, location, j, generate_subscripts(j.hourly.time, 1) AS i FROM b WHERE j.hourly.time IS NOT NULL),
+r AS (SELECT fetch_id, location, j.utc_offset_seconds AS off, j.hourly.time[i] AS t, i,
+             j.hourly.temperature_2m AS a1, j.hourly.relative_humidity_2m AS a2, j.hourly.precipitation AS a3,
+             j.hourly.wind_speed_10m AS a4 FROM e),
+ok AS (SELECT * FROM r
+       WHERE regexp_full_match(t, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}') AND try_strptime(t, '%Y-%m-%dT%H:%M') IS NOT NULL
+         AND (a1[i] IS NULL OR TRY_CAST(a1[i] AS DOUBLE) IS NOT NULL)
+         AND (a2[i] IS NULL OR TRY_CAST(a2[i] AS DOUBLE) IS NOT NULL)
+         AND (a3[i] IS NULL OR TRY_CAST(a3[i] AS DOUBLE) IS NOT NULL)
+         AND (a4[i] IS NULL OR TRY_CAST(a4[i] AS DOUBLE) IS NOT NULL))
+SELECT fetch_id, location, strptime(t, '%Y-%m-%dT%H:%M') - to_seconds(coalesce(off, 0)) AS ts,
+       CASE WHEN a1 IS NULL OR i > len(a1) THEN 0.0 ELSE TRY_CAST(a1[i] AS DOUBLE) END AS temperature_c,
+       CASE WHEN a2 IS NULL OR i > len(a2) THEN 0.0 ELSE TRY_CAST(a2[i] AS DOUBLE) END AS humidity_pct,
+       CASE WHEN a3 IS NULL OR i > len(a3) THEN 0.0 ELSE TRY_CAST(a3[i] AS DOUBLE) END AS precipitation_mm,
+       CASE WHEN a4 IS NULL OR i > len(a4) THEN 0.0 ELSE TRY_CAST(a4[i] AS DOUBLE) END AS wind_speed_kmh
+FROM ok
+"""
+
+
+def _half_even(units: str, count: str, from_scale: int, to_scale: int) -> str:
+    d = 10 ** (from_scale - to_scale)
+    big = f"({d} * {count})"
+    q = f"floor({units} / {big})"
+    r = f"({units} - {q} * {big})"
+    return (f"CAST(CASE WHEN 2 * {r} > {big} THEN {q} + 1 WHEN 2 * {r} = {big} AND {q} % 2 <> 0 THEN {q} + 1 "
+            f"ELSE {q} END AS DOUBLE) / {10 ** to_scale}")
+
+
+# The flat export report with its default parameters.
+FLAT_REPORT_SQL = f"""
+WITH {_FACT},
+a AS (SELECT count(*) AS row_count, CAST(sum(total_trips) AS BIGINT) AS total_trips,
+             sum(CAST(round(total_fare * 100) AS HUGEINT)) AS ru, CAST(sum(total_passengers) AS BIGINT) AS pax,
+             sum(CAST(round(avg_fare * 100) AS HUGEINT)) AS fu, count(avg_fare) AS fn,
+             sum(CAST(round(avg_trip_distance * 100) AS HUGEINT)) AS du, count(avg_trip_distance) AS dn FROM fact),
+t AS ({TOP_REVENUE_RECORD_SQL})
+SELECT 'Taxi Data Report - 2025-10' AS report_title, '2025-10' AS period, '2025-11-01' AS export_date,
+       '06:00:00' AS export_time, 'gold/FactTaxiDaily' AS source, row_count, a.total_trips,
+       '$' || format('{{:,.2f}}', CAST(ru AS DOUBLE) / 100) AS total_revenue, coalesce(pax, 0) AS total_passengers,
+       '$' || format('{{:.2f}}', {_half_even('fu', 'fn', 2, 2)}) AS avg_fare,
+       format('{{:.1f}}', {_half_even('du', 'dn', 2, 1)}) || ' miles' AS avg_distance,
+       CAST(t.date_key AS VARCHAR) AS top_zone_date, t.total_trips AS top_zone_trips,
+       '$' || format('{{:,.2f}}', t.total_fare) AS top_zone_revenue,
+       'New Report: 2025-10' AS notification_title,
+       'Taxi data export completed. ' || row_count || ' records processed. Total revenue: $'
+         || format('{{:,.2f}}', CAST(ru AS DOUBLE) / 100) AS notification_message
+FROM a, t
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "silver_taxi_trips": CLEANED_TAXI_TRIPS_SQL,
@@ -891,4 +1001,21 @@ REFERENCE_SQL = {
     "run_expectation_suite": RUN_EXPECTATION_SUITE_SQL,
     "suite_summary": SUITE_SUMMARY_SQL,
     "failed_checks": FAILED_CHECKS_SQL,
+    "gold_dim_date": DIM_DATE_SQL,
+    "bronze_to_silver_refresh": BRONZE_TO_SILVER_REFRESH_SQL,
+    "silver_to_gold_refresh": SILVER_TO_GOLD_REFRESH_SQL,
+    "air_quality_to_gold_refresh": AIR_QUALITY_TO_GOLD_REFRESH_SQL,
+    "medallion_refresh": MEDALLION_REFRESH_SQL,
+    "gold_summary": GOLD_SUMMARY_SQL,
+    "weather_parse_padded": WEATHER_PARSE_PADDED_SQL,
+    "weather_series": WEATHER_UPSERT_SQL,
+    "report_source_fallback": FACT_TAXI_DAILY_SQL,
+    "flat_report": FLAT_REPORT_SQL,
+    "report_json_export": FLAT_REPORT_SQL,
+}
+
+# Streaming jobs end in the same tables as their batch counterparts.
+STREAM_REFERENCE_SQL = {
+    "weather_stream_ingest": WEATHER_UPSERT_SQL,
+    "weather_stream_hourly_mean": WEATHER_HOURLY_MEAN_SQL,
 }
