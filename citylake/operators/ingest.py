@@ -143,15 +143,17 @@ def _distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["page_id"])
 
 
-def station_locations(pages: DataFrame) -> DataFrame:
+def station_locations(pages: DataFrame, distinct: bool = True) -> DataFrame:
     """Every location occurrence in every distinct page, with or without sensors.
 
     Columns: page_id, landed_at, page, location_index, location_id,
     location_name ('Unknown' when null), latitude, longitude, sensors.
+    ``distinct=False`` keeps landed copies of a page; first-occurrence
+    reductions give the same result on them without shuffling the bodies.
     """
     parsed = F.from_json("body", schemas.AQ_LOCATION_PAGE)
     return (
-        _distinct_pages(pages)
+        (_distinct_pages(pages) if distinct else pages)
         .select("page_id", "landed_at", "page", F.posexplode(parsed.getField("results")).alias("location_index", "loc"))
         .select(
             "page_id",
@@ -167,13 +169,13 @@ def station_locations(pages: DataFrame) -> DataFrame:
     )
 
 
-def station_sensor_rows(pages: DataFrame) -> DataFrame:
+def station_sensor_rows(pages: DataFrame, distinct: bool = True) -> DataFrame:
     """One row per location occurrence and sensor, with the page's landed_at and page number.
 
     A location with an empty or missing sensor list yields no row; a station
     repeated on another page yields rows again.
     """
-    return station_locations(pages).select(
+    return station_locations(pages, distinct).select(
         "page_id",
         "landed_at",
         "page",

@@ -90,7 +90,10 @@ def distinct_fetches(fetches: DataFrame) -> DataFrame:
 
 
 def parse_weather(
-    fetches: DataFrame, padded: bool = False, keep: Sequence[str] = ("fetch_id", "location")
+    fetches: DataFrame,
+    padded: bool = False,
+    keep: Sequence[str] = ("fetch_id", "location"),
+    distinct: bool = True,
 ) -> DataFrame:
     """Hourly rows of every distinct fetch.
 
@@ -99,10 +102,15 @@ def parse_weather(
     too short, or an element that is not a number. Padded: four fields, and
     absent arrays or missing positions give 0.0 instead of skipping. ``ts``
     is the local time minus ``utc_offset_seconds``, a UTC timestamp.
+
+    ``distinct=False`` skips removing landed copies; a consumer that merges
+    by version (the series upsert) gets the same result without the shuffle
+    of raw bodies that removing them costs.
     """
     fields = PADDED_FIELDS if padded else FIELDS
     parsed = F.from_json("body", schemas.WEATHER_BODY)
-    base = distinct_fetches(fetches).select(*keep, parsed.alias("p"))
+    source = distinct_fetches(fetches) if distinct else fetches
+    base = source.select(*keep, parsed.alias("p"))
     p = F.col("p")
     exploded = base.filter(_hourly(p, "time").isNotNull()).select(
         *keep, "p", F.posexplode(_hourly(p, "time")).alias("i", "t")
@@ -129,7 +137,8 @@ def ingest_run_stats(fetches: DataFrame) -> DataFrame:
     """Per distinct fetch: hourly records in the body, rows the sparse parse keeps, and a status.
 
     Both counts come from the body with array functions, with no explode
-    and no second pass.
+    and no second pass; landed copies are removed afterwards, on the small
+    per-fetch rows rather than on the bodies.
     """
     parsed = F.from_json("body", schemas.WEATHER_BODY)
     times = _hourly(F.col("p"), "time")
@@ -137,12 +146,12 @@ def ingest_run_stats(fetches: DataFrame) -> DataFrame:
     n = F.when(n < 0, F.lit(0)).otherwise(n)
     positions = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
     kept = F.size(F.filter(positions, lambda i: row_valid(F.col("p"), i)))
-    stats = distinct_fetches(fetches).select("fetch_id", "location", parsed.alias("p")).select(
+    stats = fetches.select("fetch_id", "location", parsed.alias("p")).select(
         "fetch_id",
         "location",
         n.cast("int").alias("records_fetched"),
         F.when(times.isNull(), F.lit(0)).otherwise(kept).cast("int").alias("points_written"),
-    )
+    ).dropDuplicates(["fetch_id"])
     return stats.withColumn(
         "status", F.when(F.col("points_written") > 0, F.lit("success")).otherwise(F.lit("failed"))
     )

@@ -17,8 +17,8 @@ from citylake import config
 from citylake.operators import analytics as A
 from citylake.operators import geo, ingest, model, quality, reports, weather
 from citylake.plans import refresh
-from citylake.plans.lake import LandedLake, StoredLake
-from citylake.sources import overwrite_table, read_landed, scan_first_available
+from citylake.plans.lake import COLUMNS, LandedLake, StoredLake
+from citylake.sources import read_landed, scan_first_available
 
 # Report parameters used when a job is run without its own.
 REPORT_PERIOD = "2025-10"
@@ -40,7 +40,7 @@ def _lake(spark: SparkSession, landed_dir: str) -> LandedLake:
 
 def _written(spark: SparkSession, landed_dir: str, name: str, df: DataFrame) -> DataFrame:
     stored = StoredLake(spark, landed_dir)
-    overwrite_table(df, stored.path(name), name=name)
+    stored.write(name, df)
     return stored.table(name)
 
 
@@ -447,7 +447,7 @@ def report_source_fallback(spark: SparkSession, landed_dir: str) -> DataFrame:
         "gold": StoredLake(spark, landed_dir).path("FactTaxiDaily"),
         "export": config.lake_root(spark, landed_dir) + "/exports/FactTaxiDaily",
     }
-    return scan_first_available(spark, locations)
+    return scan_first_available(spark, locations).select(*COLUMNS["FactTaxiDaily"])
 
 
 def report_json_export(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -485,7 +485,9 @@ def weather_ingest_run_stats(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def weather_series(spark: SparkSession, landed_dir: str) -> DataFrame:
     """The upserted hourly series of every landed fetch, as a lazy plan."""
-    parsed = weather.parse_weather(_fetches(spark, landed_dir), keep=("fetch_id", "location", "fetched_at"))
+    parsed = weather.parse_weather(
+        _fetches(spark, landed_dir), keep=("fetch_id", "location", "fetched_at"), distinct=False
+    )
     return weather.series_view(weather.merge_series(weather.versioned_rows(parsed)))
 
 

@@ -11,15 +11,25 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from citylake import config
+from citylake import config, schemas
 from citylake.operators import clean, ingest, model
-from citylake.sources import DEFAULT_FORMAT, read_landed, read_table
+from citylake.sources import DEFAULT_FORMAT, overwrite_table, read_landed, read_table
 
 SILVER_TABLES = ("cleaned_taxi_trips", "cleaned_gdp", "cleaned_fx_rates")
 GOLD_TABLES = ("DimDate", "DimFX", "DimGDP", "FactTaxiDaily", "DimZone", "FactAirQualityDaily")
 LAYER_OF = {**{t: config.SILVER for t in SILVER_TABLES}, **{t: config.GOLD for t in GOLD_TABLES}}
 
+# Stored layout of the tables that grow with the trips: partition columns,
+# and the columns whose ranges spread the rows over the write tasks so that
+# each task writes few, large files instead of one small file per partition.
+PARTITIONED = {
+    "FactTaxiDaily": (("date_key",), ("date_key", "pickup_zone_id", "dropoff_zone_id")),
+}
+COLUMNS = {"FactTaxiDaily": [f.name for f in schemas.FACT_TAXI_DAILY.fields]}
+TYPES = {"FactTaxiDaily": schemas.FACT_TAXI_DAILY}
+
 
 class LandedLake:
     """Silver and Gold tables as lazy plans over the landed tables in ``base_dir``."""
@@ -76,13 +86,15 @@ class LandedLake:
     def taxi_zones(self) -> DataFrame:
         return self.landed("taxi_zones")
 
+    # Copies of a landed page leave first-occurrence reductions unchanged, so
+    # these keep them instead of shuffling page bodies to remove them.
     @cached_property
     def station_locations(self) -> DataFrame:
-        return ingest.station_locations(self.landed("aq_locations"))
+        return ingest.station_locations(self.landed("aq_locations"), distinct=False)
 
     @cached_property
     def station_sensor_rows(self) -> DataFrame:
-        return ingest.station_sensor_rows(self.landed("aq_locations"))
+        return ingest.station_sensor_rows(self.landed("aq_locations"), distinct=False)
 
     @cached_property
     def target_sensors(self) -> DataFrame:
@@ -125,4 +137,16 @@ class StoredLake:
         return config.table_path(self.spark, LAYER_OF[name], name, self.landed_dir)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.path(name), self.fmt)
+        df = read_table(self.spark, self.path(name), self.fmt)
+        if name not in TYPES:
+            return df
+        # Partition columns come back last and with inferred types; restore both.
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TYPES[name].fields])
+
+    def write(self, name: str, df: DataFrame) -> int:
+        """Replace one table, in its stored layout, and return the rows written."""
+        partition_by: tuple[str, ...] = ()
+        if name in PARTITIONED:
+            partition_by, spread = PARTITIONED[name]
+            df = df.repartitionByRange(*spread)
+        return overwrite_table(df, self.path(name), self.fmt, partition_by=partition_by, name=name)

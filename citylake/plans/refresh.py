@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from citylake.operators import clean, ingest, model
 from citylake.plans.lake import LandedLake, StoredLake
-from citylake.sources import DEFAULT_FORMAT, overwrite_table, read_landed
+from citylake.sources import DEFAULT_FORMAT, read_landed
 
 REFRESH_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()), T.StructField("rows_written", T.LongType())
@@ -24,7 +24,7 @@ LAYERED_SCHEMA = T.StructType([
 
 
 def _write(spark: SparkSession, landed_dir: str, name: str, df: DataFrame, fmt: str) -> int:
-    return overwrite_table(df, StoredLake(spark, landed_dir, fmt).path(name), fmt, name=name)
+    return StoredLake(spark, landed_dir, fmt).write(name, df)
 
 
 def bronze_to_silver(spark: SparkSession, landed_dir: str, fmt: str = DEFAULT_FORMAT) -> list[tuple[str, int]]:

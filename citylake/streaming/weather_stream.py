@@ -83,7 +83,7 @@ def merge_batch(
     batch_id: int,
 ) -> None:
     """Merge one batch of landed fetches into the series table (and the hourly means)."""
-    parsed = parse_weather(batch, keep=("fetch_id", "location", "fetched_at"))
+    parsed = parse_weather(batch, keep=("fetch_id", "location", "fetched_at"), distinct=False)
     new = versioned_rows(parsed).withColumn(PARTITION, _utc_date("ts"))
     new = new.persist()
     try:
