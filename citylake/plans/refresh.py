@@ -7,6 +7,8 @@ the Silver refresh left behind, not on anything held in memory.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -27,6 +29,17 @@ def _write(spark: SparkSession, landed_dir: str, name: str, df: DataFrame, fmt:
     return StoredLake(spark, landed_dir, fmt).write(name, df)
 
 
+def _write_all(spark: SparkSession, landed_dir: str, tables: dict[str, DataFrame], fmt: str) -> list[tuple[str, int]]:
+    """Write independent tables as concurrent Spark jobs; results keep the given order.
+
+    Each write is its own job, so small tables no longer wait for large ones
+    and the cluster's cores stay busy across all of them.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        futures = {name: pool.submit(_write, spark, landed_dir, name, df, fmt) for name, df in tables.items()}
+        return [(name, futures[name].result()) for name in tables]
+
+
 def bronze_to_silver(spark: SparkSession, landed_dir: str, fmt: str = DEFAULT_FORMAT) -> list[tuple[str, int]]:
     """Write cleaned_taxi_trips, cleaned_gdp and cleaned_fx_rates from the landed tables."""
     tables = {
@@ -34,7 +47,7 @@ def bronze_to_silver(spark: SparkSession, landed_dir: str, fmt: str = DEFAULT_FO
         "cleaned_gdp": ingest.parse_gdp(read_landed(spark, landed_dir, "gdp_payloads")),
         "cleaned_fx_rates": ingest.parse_fx(read_landed(spark, landed_dir, "fx_rate_files")),
     }
-    return [(name, _write(spark, landed_dir, name, df, fmt)) for name, df in tables.items()]
+    return _write_all(spark, landed_dir, tables, fmt)
 
 
 def silver_to_gold(
@@ -51,7 +64,7 @@ def silver_to_gold(
         "DimGDP": model.dim_gdp(silver.table("cleaned_gdp")),
         "FactTaxiDaily": model.fact_taxi_daily(silver.table("cleaned_taxi_trips")),
     }
-    return [(name, _write(spark, landed_dir, name, df, fmt)) for name, df in tables.items()]
+    return _write_all(spark, landed_dir, tables, fmt)
 
 
 def air_quality_to_gold(spark: SparkSession, landed_dir: str, fmt: str = DEFAULT_FORMAT) -> list[tuple[str, int]]:
@@ -75,10 +88,16 @@ def air_quality_to_gold(spark: SparkSession, landed_dir: str, fmt: str = DEFAULT
 
 
 def medallion(spark: SparkSession, landed_dir: str, fmt: str = DEFAULT_FORMAT) -> list[tuple[str, str, int]]:
-    """Refresh all Silver and Gold tables in one run; returns (layer, table, rows written)."""
-    out = [("silver", t, n) for t, n in bronze_to_silver(spark, landed_dir, fmt)]
-    out += [("gold", t, n) for t, n in silver_to_gold(spark, landed_dir, fmt)]
-    out += [("gold", t, n) for t, n in air_quality_to_gold(spark, landed_dir, fmt)]
+    """Refresh all Silver and Gold tables in one run; returns (layer, table, rows written).
+
+    The air-quality tables do not depend on Silver, so they are built while
+    the Silver and then the Gold tables are written.
+    """
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        air = pool.submit(air_quality_to_gold, spark, landed_dir, fmt)
+        out = [("silver", t, n) for t, n in bronze_to_silver(spark, landed_dir, fmt)]
+        out += [("gold", t, n) for t, n in silver_to_gold(spark, landed_dir, fmt)]
+        out += [("gold", t, n) for t, n in air.result()]
     return out
 
 
