@@ -22,6 +22,7 @@ table as one batch merge of every fetch.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -98,19 +99,26 @@ def merge_batch(
         if staged_before:
             parts.append(spark.read.parquet(*staged_before).filter(F.col(PARTITION).isin(touched)))
         cols = new.columns
-        merged = merge_series(*[p.select(*cols).drop(PARTITION) for p in parts]).withColumn(
-            PARTITION, _utc_date("ts")
+        # Range-spread by date so each write task covers few dates and writes
+        # few, large files, even when one date holds most of the batch.
+        merged = (
+            merge_series(*[p.select(*cols).drop(PARTITION) for p in parts])
+            .withColumn(PARTITION, _utc_date("ts"))
+            .repartitionByRange(PARTITION, "location", "ts")
         )
         staging = f"{series_dir}_staging/batch-{batch_id}-{uuid.uuid4().hex}"
         merged.write.mode("errorifexists").partitionBy(PARTITION).parquet(staging)
         staged = spark.read.parquet(staging)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
-            .parquet(series_dir)
-        )
-        if hourly_dir is not None:
+
+        def swap_series():
+            (
+                staged.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(PARTITION)
+                .parquet(series_dir)
+            )
+
+        def swap_hourly():
             means = hourly_mean(series_view(staged)).withColumn(PARTITION, _utc_date("window_start"))
             (
                 means.write.mode("overwrite")
@@ -118,6 +126,12 @@ def merge_batch(
                 .partitionBy(PARTITION)
                 .parquet(hourly_dir)
             )
+
+        # Both swaps read only the staged rows, so they run as concurrent jobs.
+        swaps = [swap_series] + ([swap_hourly] if hourly_dir is not None else [])
+        with ThreadPoolExecutor(max_workers=len(swaps)) as pool:
+            for done in [pool.submit(f) for f in swaps]:
+                done.result()
         _delete(spark, staging)
     finally:
         new.unpersist()
