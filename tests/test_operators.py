@@ -198,6 +198,7 @@ def test_sensor_days_latest_fetch_wins_and_bad_bodies_are_skipped(spark):
         (2, 7, t + dt.timedelta(days=1), "a", "b", 200, body([("2025-10-01T00:00:00-04:00", 3.125)])),
         (3, 7, t + dt.timedelta(days=2), "a", "b", 200, body([("2025-10-01T00:00:00-04:00", None), (None, 9.0)])),
         (4, 7, t + dt.timedelta(days=3), "a", "b", 429, '{"detail": "Too many requests"}'),
+        # A made-up response cut off mid-body, as a truncated landing would leave it.
         (5, 7, t + dt.timedelta(days=4), "a", "b", 200, '{"results": [{"value": 1.0, "peri'),
     ]
     df = spark.createDataFrame(rows, schemas.AQ_SENSOR_DAYS)
@@ -206,7 +207,9 @@ def test_sensor_days_latest_fetch_wins_and_bad_bodies_are_skipped(spark):
 
 
 def test_gdp_and_fx_parsers(spark):
-    rec = lambda c, y, v: {"country": {"id": c, "value": c}, "countryiso3code": c, "date": y, "value": v}
+    def rec(c, y, v):
+        return {"country": {"id": c, "value": c}, "countryiso3code": c, "date": y, "value": v}
+
     t = dt.datetime(2025, 11, 1)
     payloads = spark.createDataFrame([
         (1, t, "u", 1, json.dumps([{"page": 1}, [rec("US", "2024", 1.0), rec("US", "2025", None)]])),

@@ -33,6 +33,7 @@ def test_sparse_parse_skips_bad_rows(spark):
                  temperature_2m=["1.5", None, "3", "n/a"], relative_humidity_2m=["50", "51", "52", "53"],
                  precipitation=["0", "0", "0"], wind_speed_10m=[1, 2, 3, 4], pressure_msl=["1", "2", "3", "4"],
                  cloud_cover=["1", "2", "3", "4"])
+    # Made-up fetches: a landed copy, an error body and a body cut off mid-array.
     df = _fetches(spark, [(1, "a", T0, body), (1, "a", T0, body), (2, "a", T0, '{"error": true, "reason": "x"}'),
                           (3, "a", T0, '{"hourly": {"time": ["2025-10-10T08:00"')])
     rows = W.parse_weather_sparse(df).orderBy("ts").collect()
