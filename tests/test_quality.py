@@ -111,10 +111,12 @@ def test_unreadable_table_fails_its_checks(spark, data_root):
     assert counts["DimDate"].row_count == 730 and counts["DimDate"].passed
 
 
-def test_audit_scans_each_table_once(spark, data_root):
+def test_audit_reads_each_table_through_one_persisted_profile(spark, data_root):
     g = _gold(spark, data_root)
-    plan = Q.gold_audit(g)
-    plan.collect()
-    executed = plan._jdf.queryExecution().executedPlan().toString()
-    # The trip file is read by the trip fact only; repeated references reuse its exchange.
-    assert "ReusedExchange" in executed or executed.count("taxi_trips.parquet") <= 2
+    Q.gold_audit(g).collect()
+    for name in Q.GOLD_TABLES:
+        profile = g.profile(name)
+        assert profile is not None and profile.is_cached, name
+        assert g.profile(name) is profile  # every check reuses the same one-row aggregate
+    plan = Q.check_row_counts(g)._jdf.queryExecution().executedPlan().toString()
+    assert "InMemoryTableScan" in plan
