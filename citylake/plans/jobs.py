@@ -29,6 +29,9 @@ REPORT_SOURCE = "gold/FactTaxiDaily"
 WEATHER_AS_OF = datetime(2025, 11, 1, 0, 0, 0)
 WEATHER_SITE = "grid-central"
 
+# Measurement name and constant tags of weather points: measurement, city, source.
+WEATHER_POINT_TAGS = ("nyc_weather", "New York", "open-meteo")
+
 # Centre and radius of the station search.
 SEARCH_CENTRE = (40.7128, -74.0060)
 SEARCH_RADIUS_KM = 25.0
@@ -475,8 +478,9 @@ def weather_parse_padded(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def weather_points(spark: SparkSession, landed_dir: str) -> DataFrame:
-    return weather.weather_points(weather.parse_weather_sparse(_fetches(spark, landed_dir)),
-                                  "weather", "New York", "forecast-api")
+    return weather.weather_points(
+        weather.parse_weather_sparse(_fetches(spark, landed_dir)), *WEATHER_POINT_TAGS
+    )
 
 
 def weather_ingest_run_stats(spark: SparkSession, landed_dir: str) -> DataFrame:

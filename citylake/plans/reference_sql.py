@@ -612,7 +612,7 @@ l AS (SELECT location, fetch_id, date_trunc('second', ts) AS ts, 'temperature_c'
       UNION ALL SELECT location, fetch_id, date_trunc('second', ts), 'wind_speed_kmh', wind_speed_kmh FROM sparse
       UNION ALL SELECT location, fetch_id, date_trunc('second', ts), 'pressure_hpa', pressure_hpa FROM sparse
       UNION ALL SELECT location, fetch_id, date_trunc('second', ts), 'cloud_cover_pct', cloud_cover_pct FROM sparse)
-SELECT 'weather' AS measurement, 'New York' AS city, 'forecast-api' AS source, location, fetch_id, ts, field, value
+SELECT 'nyc_weather' AS measurement, 'New York' AS city, 'open-meteo' AS source, location, fetch_id, ts, field, value
 FROM l WHERE value IS NOT NULL
 """
 
