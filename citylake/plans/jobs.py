@@ -324,11 +324,13 @@ def business_questions_run(spark: SparkSession, landed_dir: str) -> DataFrame:
     fares = A.fare_usd_eur(A.daily_fare_complete_days(trip, 10000), lake.DimFX)
     metrics = A.key_metrics(A.yearly_mobility(trip), A.air_quality_means(air)).withColumn("key", F.lit("all"))
     gdp = A.gdp_trend(lake.DimGDP, "US", 20)
+    yearly = A.yearly_mobility(trip)
     parts = [
         rows(daily, "q1_demand_vs_air_quality", "date_key", ["total_trips", "avg_pm25"]),
         rows(zones, "q2_zone_demand_vs_pollution", "pickup_zone_id", ["trips_pct", "pm25_pct", "avg_fare"]),
         rows(fares, "q3_fare_usd_eur", "date_key", ["avg_fare_usd", "avg_fare_eur", "usd_eur_rate"]),
         rows(metrics, "q4_key_metrics", "key", ["trips_millions", "revenue_millions", "avg_pm25", "avg_aqi"]),
+        rows(yearly, "q4_yearly_mobility", "year", ["total_trips", "total_revenue"]),
         rows(gdp, "q4_gdp_trend", "year", ["gdp_trillions"]),
     ]
     out = parts[0]

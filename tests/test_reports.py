@@ -82,3 +82,19 @@ def test_gold_summary_metrics(spark, data_root):
     rows = {r.metric: r.value for r in jobs.gold_summary(spark, os.path.join(data_root, "sf0.001")).collect()}
     assert rows["rows_DimDate"] == 730.0
     assert set(rows) >= {"total_trips", "total_revenue", "avg_pm25", "avg_aqi", "avg_usd_eur_rate"}
+
+
+def test_business_questions_run_holds_each_question(spark, data_root):
+    landed = os.path.join(data_root, "sf0.01")
+    run = jobs.business_questions_run(spark, landed)
+    questions = {r.question for r in run.select("question").distinct().collect()}
+    assert questions >= {"q1_demand_vs_air_quality", "q2_zone_demand_vs_pollution",
+                         "q4_key_metrics", "q4_yearly_mobility", "q4_gdp_trend"}
+    # Q3 has three series per busy day, and no rows when no day passes the trip threshold.
+    busy_days = jobs.q3_fare_usd_eur(spark, landed).count()
+    assert run.filter(F.col("question") == "q3_fare_usd_eur").count() == 3 * busy_days
+    trips = {int(r.key): r.value for r in run.filter((F.col("question") == "q1_demand_vs_air_quality")
+                                                     & (F.col("series") == "total_trips")).collect()
+             if r.value is not None}
+    direct = {r.date_key: float(r.total_trips) for r in jobs.q1_daily_trips(spark, landed).collect()}
+    assert trips == direct
