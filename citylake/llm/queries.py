@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citylake.llm import exact_copies, language, mixing, simhash, tokens
+from citylake.llm import credentials, exact_copies, language, mixing, repeats, simhash, tokens
 from citylake.llm.common import corpus_table
 
 
@@ -49,3 +49,26 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the one that stays of all with the same text."""
     return exact_copies.exact_copies(corpus_table(spark, folder, "documents"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, places and a digest of the secrets in each document."""
+    found = credentials.find_secrets(corpus_table(spark, folder, "documents"))
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, credentials.KNOWN), F.sha2(places(F.col("known")), 256).alias("base_sha256"), places(F.col("spans")).alias("spans")
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes that each document loses to passages standing elsewhere, and a digest of the rest."""
+    cut = repeats.cut_repeats(corpus_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return cut.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
