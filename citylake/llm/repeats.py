@@ -84,10 +84,9 @@ def stretches(text: bytes, match: int, gram: int, block_size: int) -> Iterator[t
 
 
 def _table(parts: list[tuple], columns: list[str]) -> pd.DataFrame:
-    """One frame from tuples of a document's id, its digest and arrays of one length."""
-    sizes = [len(part[2]) for part in parts]
-    own = {name: pd.Series([part[i] for part in parts]).repeat(sizes).array for i, name in enumerate(("doc_id", "digest"))}
-    return pd.DataFrame(own | {name: np.concatenate([part[i] for part in parts]) for i, name in enumerate(columns, 2)})
+    """One frame from tuples of a row's key and arrays of one length."""
+    rows = np.repeat([part[0] for part in parts], [len(part[1]) for part in parts])
+    return pd.DataFrame({"row": rows} | {name: np.concatenate([part[i] for part in parts]) for i, name in enumerate(columns, 1)})
 
 
 def cut_repeats(
@@ -104,29 +103,34 @@ def cut_repeats(
     with one anchor whose bytes stand elsewhere too repeat as a whole; runs whose
     anchor is unique hold no repeat. Only where an anchor stands in different
     surroundings, around the ends of passages, is each window compared by itself,
-    with one run for each of the surroundings.
+    with one run for each of the surroundings. Rows are told apart by a 64-bit
+    hash of id and text.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn(
-        "digest", F.xxhash64("text")
+        "row", F.xxhash64("doc_id", "text")
     )
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [
-                (doc_id, digest, *part)
-                for doc_id, text, digest in batch.itertuples(index=False)
+                (row, *part)
+                for text, row in batch.itertuples(index=False)
                 for part in stretches(text.encode(), match, gram, block)
             ]
             if found:
                 yield _table(found, ["at", "windows", "anchor", "whole"])
 
-    id_type = rows.schema["doc_id"].dataType.simpleString()
-    place = f"doc_id {id_type}, digest long, at int, windows int"
-    runs = stored(
-        rows.where(F.octet_length("text") >= match).mapInPandas(find, f"{place}, anchor long, whole long")
+    place = "row long, at int, windows int"
+    runs = (
+        rows.where(F.octet_length("text") >= match)
+        .select("text", "row")
+        .mapInPandas(find, f"{place}, anchor long, whole long")
+        .withColumn("mark", F.xxhash64("anchor"))
     )
+    shared = runs.groupBy("anchor").count().where("count > 1").select(F.xxhash64("anchor").alias("mark"))
+    runs = stored(runs.join(shared, "mark", "left_semi").drop("mark"))
     kinds = runs.groupBy("anchor", "whole").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "digest", "at", "windows")).alias("first")
+        F.count("*").alias("copies"), F.min(F.struct("row", "at", "windows")).alias("first")
     )
     kinds = kinds.withColumn("kinds", F.count("*").over(Window.partitionBy("anchor"))).where("copies > 1 or kinds > 1")
     repeated = kinds.where("copies > 1").select(F.xxhash64("anchor", "whole").alias("run"))
@@ -135,30 +139,29 @@ def cut_repeats(
     compared = (
         kinds.where("kinds > 1")
         .select("first.*", "anchor", (F.col("copies") == 1).alias("open"))
-        .groupBy("doc_id", "digest")
+        .groupBy("row")
         .agg(*[F.collect_list(name).alias(name) for name in ("at", "windows", "anchor", "open")])
     )
-    same_text = lambda other: rows["doc_id"].eqNullSafe(other["doc_id"]) & (rows["digest"] == other["digest"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [
-                (doc_id, digest, *part)
-                for doc_id, digest, text, *own in batch.itertuples(index=False)
+                (row, *part)
+                for row, text, *own in batch.itertuples(index=False)
                 for part in single_windows(text.encode(), *own, match, block)
             ]
             if found:
                 yield _table(found, ["at", "window", "open"]).assign(windows=1)
 
     windows = (
-        rows.join(compared, same_text(compared))
-        .select(rows["doc_id"], rows["digest"], "text", "at", "windows", "anchor", "open")
+        rows.join(compared, "row")
+        .select("row", "text", "at", "windows", "anchor", "open")
         .mapInPandas(compare, f"{place}, window long, open boolean")
         .withColumn("same", F.count("*").over(Window.partitionBy("window")))
         .where("open and same > 1")
     )
-    places = ["doc_id", "digest", "at", "windows"]
-    repeats = found.select(places).unionByName(windows.select(places)).groupBy("doc_id", "digest").agg(
+    places = ["row", "at", "windows"]
+    repeats = found.select(places).unionByName(windows.select(places)).groupBy("row").agg(
         F.collect_list("at").alias("at"), F.collect_list("windows").alias("windows")
     )
 
@@ -167,8 +170,8 @@ def cut_repeats(
         return pd.DataFrame([without_windows(*row, match) for row in zip(texts, at, windows)], columns=["spans", "kept"])
 
     return (
-        rows.join(repeats, same_text(repeats), "left")
-        .select(rows["doc_id"], cut("text", "at", "windows").alias("cut"))
+        rows.join(repeats, "row", "left")
+        .select("doc_id", cut("text", "at", "windows").alias("cut"))
         .select("doc_id", "cut.spans", "cut.kept")
     )
 
