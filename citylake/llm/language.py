@@ -89,10 +89,10 @@ def separating_plane(profiles: np.ndarray, second: np.ndarray, penalty: float =
     unit vectors, which bounds the curvature and so fixes the step. The result
     ends with the intercept.
     """
-    x = np.column_stack([profiles, np.ones(len(profiles), profiles.dtype)])
-    sign = np.where(second, 1.0, -1.0)
-    share = np.where(second, 0.5 / max(second.sum(), 1), 0.5 / max((~second).sum(), 1))
-    weights = ahead = np.zeros(x.shape[1])
+    x = np.column_stack([profiles, np.ones(len(profiles))]).astype(np.float32)
+    sign = np.where(second, 1, -1).astype(np.float32)
+    share = np.where(second, 0.5 / max(second.sum(), 1), 0.5 / max((~second).sum(), 1)).astype(np.float32)
+    weights = ahead = np.zeros(x.shape[1], np.float32)
     for step in range(steps):
         slack = np.maximum(0, 1 - sign * (x @ ahead))
         moved = ahead - 0.25 * (penalty * ahead - 2 * ((share * sign * slack) @ x))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citylake.llm import credentials, exact_copies, language, mixing, repeats, simhash, tokens
+from citylake.llm import credentials, exact_copies, language, lines, mixing, quality, repeats, simhash, tokens, vectors
 from citylake.llm.common import corpus_table
 
 
@@ -72,3 +72,28 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade of each document, learned from the rated ones.
+
+    Toxic documents have grade 0, others 1, or 2 if rated good. ``selected`` marks
+    documents that are more likely good than not.
+    """
+    docs = corpus_table(spark, folder, "documents")
+    grade = F.when(F.col("toxic") == 1, 0).otherwise(1 + F.col("quality"))
+    rated = corpus_table(spark, folder, "labels").groupBy("doc_id").agg(F.min(grade).alias("grade"))
+    model = quality.train_grade_model(docs.join(rated, "doc_id").select("text", "grade"))
+    graded = docs.select("doc_id", quality.grade_of(F.col("text"), model).alias("found"))
+    good = F.coalesce(F.element_at("found.at_least", -1), F.lit(0.0))
+    return graded.select("doc_id", "found.expected", F.col("found.at_least").alias("at_least"), (good > 0.5).alias("selected"))
+
+
+def recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that each document loses because their template recurs, and what is left."""
+    return lines.drop_recurring_lines(corpus_table(spark, folder, "documents"))
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of the corpus embeddings."""
+    return vectors.near_vectors(corpus_table(spark, folder, "embeddings"))
