@@ -55,13 +55,23 @@ class Vocabulary:
         return {"ranks_file": self.ranks_file}
 
 
+#: Texts whose results leave a task together, which keeps its memory small.
+SLICE = 256
+
+
+def _slices(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for batch in batches:
+        for start in range(0, len(batch), SLICE):
+            yield batch.iloc[start : start + SLICE]
+
+
 def encoded(text: Column, vocabulary: Vocabulary) -> Column:
     """Token ids as little-endian unsigned 32-bit integers; null counts as empty."""
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = vocabulary.encoding
-        for texts in batches:
+        for texts in _slices(batches):
             yield texts.map(lambda text: np.array(encoding.encode_ordinary(text or ""), "<u4").tobytes())
 
     return encode(text)
@@ -73,7 +83,7 @@ def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         piece = vocabulary.pieces.__getitem__
-        for packed in batches:
+        for packed in _slices(batches):
             yield packed.map(lambda ids: b"".join(map(piece, np.frombuffer(ids, "<u4").tolist())))
 
     return decode(ids)
