@@ -37,13 +37,15 @@ def drop_recurring_lines(
     rows = docs.select(F.col(id_col).alias("doc_id"), F.split(F.coalesce(text_col, F.lit("")), "\n").alias("lines")).withColumn(
         "row", F.xxhash64("doc_id", "lines")
     )
-    masked = F.regexp_replace(F.trim("line"), r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", ANY)
+    line = F.trim("line")
+    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", ANY)).otherwise(line)
     tokens = lambda line: F.split(line, SPACE + "+")
     lines = (
         rows.select("row", F.posexplode("lines").alias("at", "line"))
         .select("row", "at", masked.alias("line"))
         .where("line != ''")
-        .withColumn("leaf", F.xxhash64(F.size(tokens("line")), F.slice(tokens("line"), 1, DEPTH)))
+        .withColumn("tokens", tokens("line"))
+        .select("row", "at", "line", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH)).alias("leaf"))
     )
     busy = lines.groupBy("leaf").count().where(F.col("count") >= min_docs).select(F.xxhash64("leaf").alias("mark"))
     lines = stored(
