@@ -8,6 +8,8 @@ and fall back to a folder inside the lake only when that setting is unset.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 LAKE_DIR_CONF = "citylake.lake.dir"
@@ -25,14 +27,16 @@ def lake_root(spark: SparkSession, landed_dir: str | None = None) -> str:
     """Root folder of the lake's layers.
 
     Each landed zone gets its own lake under the root, named after the
-    landed folder, so lakes built from different landed data never mix.
+    landed folder and a hash of its whole path, so lakes built from different
+    landed data never mix.
     """
     root = spark.conf.get(LAKE_DIR_CONF, None)
     if not root:
         root = _strip(spark.conf.get("spark.sql.warehouse.dir")) + "/citylake"
     root = _strip(root)
     if landed_dir:
-        tag = _strip(landed_dir).rsplit("/", 1)[-1] or "landed"
+        landed = _strip(landed_dir)
+        tag = f"{landed.rsplit('/', 1)[-1] or 'landed'}-{hashlib.sha256(landed.encode()).hexdigest()[:12]}"
         root = f"{root}/{tag}"
     return root
 

@@ -25,6 +25,20 @@ def to_units(col: Column | str, scale: int) -> Column:
     return (dec * F.lit(10**scale)).try_cast(T.LongType())
 
 
+def sum_units(col: str, scale: int) -> tuple[Column, Column]:
+    """The exact sum of a column in units of 10**-scale, and how many values it has.
+
+    Values below a thousand add up as longs, which holds billions of them in a
+    group; larger ones, which are rare, add up as decimals.
+    """
+    value = F.col(col)
+    small = F.when(F.abs(value) < 1000, to_units(value, scale))
+    large = F.when(F.abs(value) >= 1000, (value.try_cast(T.DecimalType(38, scale)) * F.lit(10**scale)).try_cast(T.DecimalType(38, 0)))
+    count = F.count(small) + F.count(large)
+    total = F.coalesce(F.sum(small), F.lit(0)).cast(T.DecimalType(38, 0)) + F.coalesce(F.sum(large), F.lit(0))
+    return F.when(count > 0, total.cast(T.DecimalType(38, 0))), count
+
+
 def _expr(template: str, **cols: str) -> Column:
     return F.expr(template.format(**{k: f"`{v}`" for k, v in cols.items()}))
 

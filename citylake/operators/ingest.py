@@ -21,10 +21,11 @@ from citylake import schemas
 def gdp_records(payloads: DataFrame) -> DataFrame:
     """One row per record of every response: country_code, year, gdp_usd, landed_at, payload_id.
 
-    A body is ``[metadata, [record, ...]]``; an error response has no second
-    element and gives no rows.
+    A body is ``[metadata, [record, ...]]``; a response whose second element
+    is missing or no array gives no rows.
     """
-    records = F.from_json(F.get_json_object("body", "$[1]"), schemas.GDP_RECORDS)
+    second = F.get_json_object("body", "$[1]")
+    records = F.from_json(F.when(second.startswith("["), second), schemas.GDP_RECORDS)
     value = F.col("r.value").try_cast(T.DoubleType())
     return (
         payloads.select("payload_id", "landed_at", F.explode(records).alias("r"))

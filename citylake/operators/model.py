@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from citylake.functions.aqi import aqi_from_pm25
 from citylake.functions.dates import calendar_parts, date_key
-from citylake.functions.numeric import round_ratio_half_away, round_units_half_away, to_units
+from citylake.functions.numeric import round_ratio_half_away, round_units_half_away, sum_units, to_units
 from citylake.operators.geo import nearest_zone
 from citylake.operators.ingest import first_station_occurrence
 
@@ -77,6 +77,7 @@ def fact_taxi_daily(trips: DataFrame) -> DataFrame:
     shuffle, so a hot pickup zone is combined locally first.
     """
     s = UNIT_SCALE
+    (distance, distances), (fare, fares), (tip, _) = (sum_units(c, s) for c in ("trip_distance", "fare_amount", "tip_amount"))
     grouped = trips.groupBy(
         date_key("pickup_datetime").alias("date_key"),
         F.col("pickup_location_id").alias("pickup_zone_id"),
@@ -84,11 +85,11 @@ def fact_taxi_daily(trips: DataFrame) -> DataFrame:
     ).agg(
         F.count(F.lit(1)).alias("total_trips"),
         F.sum(F.col("passenger_count").cast("long")).alias("total_passengers"),
-        F.sum(to_units("trip_distance", s)).alias("dist_u"),
-        F.sum(to_units("fare_amount", s)).alias("fare_u"),
-        F.sum(to_units("tip_amount", s)).alias("tip_u"),
-        F.count(to_units("trip_distance", s)).alias("dist_n"),
-        F.count(to_units("fare_amount", s)).alias("fare_n"),
+        distance.alias("dist_u"),
+        fare.alias("fare_u"),
+        tip.alias("tip_u"),
+        distances.alias("dist_n"),
+        fares.alias("fare_n"),
     )
     return grouped.select(
         "date_key",

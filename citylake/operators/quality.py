@@ -11,7 +11,8 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -110,7 +111,7 @@ class GoldProfiles:
                 df = src() if callable(src) else src
                 if df is not None:
                     df.schema
-            except (AnalysisException, OSError, FileNotFoundError):
+            except (PySparkException, Py4JJavaError, OSError):
                 df = None
             self._frames[name] = df
         return self._frames[name]

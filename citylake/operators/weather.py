@@ -26,6 +26,7 @@ from citylake import schemas
 FIELDS = schemas.WEATHER_FIELDS
 SOURCE_OF = {out: src for src, out in schemas.WEATHER_SOURCE_FIELDS}
 PADDED_FIELDS = ["temperature_c", "humidity_pct", "precipitation_mm", "wind_speed_kmh"]
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}$"
 
 
@@ -34,7 +35,8 @@ def _hourly(parsed: Column, field: str) -> Column:
 
 
 def _number(text: Column) -> Column:
-    return text.try_cast(T.DoubleType())
+    """The value of a JSON number; other texts that Spark can cast, such as ``NaN`` or ``1d``, are null."""
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(T.DoubleType()))
 
 
 def _time_valid(t: Column) -> Column:

@@ -343,10 +343,9 @@ def business_questions_run(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def _profiles(spark: SparkSession, landed_dir: str) -> quality.GoldProfiles:
-    """Refresh the lake, then profile the stored Gold tables (an unreadable one fails its checks)."""
-    refresh.medallion(spark, landed_dir)
-    stored = StoredLake(spark, landed_dir)
-    return quality.GoldProfiles({name: (lambda n=name: stored.table(n)) for name in quality.GOLD_TABLES})
+    """Profiles of the Gold tables as the landed tables give them; an unreadable one fails its checks."""
+    lake = _lake(spark, landed_dir)
+    return quality.GoldProfiles({name: (lambda n=name: lake.table(n)) for name in quality.GOLD_TABLES})
 
 
 def check_row_counts(spark: SparkSession, landed_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from citylake.sources.tables import (
     DEFAULT_FORMAT,
     SourceNotFound,
-    is_readable,
+    open_table,
     landed_path,
     overwrite_table,
     read_landed,
@@ -14,7 +14,7 @@ from citylake.sources.tables import (
 __all__ = [
     "DEFAULT_FORMAT",
     "SourceNotFound",
-    "is_readable",
+    "open_table",
     "landed_path",
     "overwrite_table",
     "read_landed",

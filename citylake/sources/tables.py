@@ -6,9 +6,12 @@ with a table format such as Delta can use it unchanged.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +19,8 @@ from pyspark.sql import types as T
 from citylake import schemas
 
 DEFAULT_FORMAT = "parquet"
+#: Start of the folder names of a table's versions, which sort by time.
+VERSION = "version-"
 
 
 def landed_path(base_dir: str, name: str) -> str:
@@ -28,14 +33,28 @@ def read_landed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.LANDED[name]).parquet(landed_path(base_dir, name))
 
 
+def published_version(spark: SparkSession, path: str) -> str:
+    """The newest complete version of a table, or ``path`` itself if it has no versions.
+
+    A write's completion marker is the last file it makes, so a version is seen
+    whole or not at all.
+    """
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{VERSION}*/_SUCCESS")
+    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
+    return max((marker.getPath().getParent().toString() for marker in found or ()), default=path)
+
+
 def read_table(
     spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, schema: T.StructType | None = None
 ) -> DataFrame:
-    """Read a layer table; with a schema, the stored one must be compatible with it."""
+    """Read a layer table; with a schema, the stored one must be compatible with it.
+
+    A DataFrame stays on the version it opened, whatever is written meanwhile.
+    """
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(path)
+    return reader.load(published_version(spark, path) if fmt == DEFAULT_FORMAT else path)
 
 
 def overwrite_table(
@@ -47,24 +66,27 @@ def overwrite_table(
 ) -> int:
     """Replace a table's data and schema and return the rows written.
 
-    The count is observed during the write itself, so the plan runs once.
+    Parquet tables get a new version beside the earlier ones, which readers may
+    still use; formats with versions of their own are overwritten in place. The
+    count is observed during the write itself, so the plan runs once.
     """
     obs = Observation(f"write_{name}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    writer.save(f"{path}/{VERSION}{time.time_ns():020d}-{uuid.uuid4().hex}" if fmt == DEFAULT_FORMAT else path)
     return int(obs.get["rows"])
 
 
-def is_readable(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> bool:
-    """Whether a table can be opened (its schema resolves); reads no data."""
+def open_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame | None:
+    """The table, or None if it is missing or its files cannot be read as such."""
     try:
-        spark.read.format(fmt).load(path).schema
-        return True
-    except AnalysisException:
-        return False
+        df = read_table(spark, path, fmt)
+        df.schema
+        return df
+    except (PySparkException, Py4JJavaError):
+        return None
 
 
 class SourceNotFound(RuntimeError):
@@ -91,10 +113,7 @@ def scan_first_available(
     else:
         candidates = list(named.values())
     for path in candidates:
-        try:
-            df = spark.read.format(fmt).load(path)
-            df.schema
+        df = open_table(spark, path, fmt)
+        if df is not None:
             return df
-        except AnalysisException:
-            continue
     raise SourceNotFound(f"no readable source among {candidates}")
