@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
+from pyspark.sql.types import BinaryType
 
 #: Families of closely related languages by ISO 639-1 code. A language that no
 #: family lists is a family of its own.
@@ -44,9 +44,9 @@ def letter_profile(text: str) -> np.ndarray:
     return np.sqrt(counts / max(counts.sum(), 1))
 
 
-@F.pandas_udf(ArrayType(FloatType()))
+@F.pandas_udf(BinaryType())
 def _profiles(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda text: letter_profile(text).astype(np.float32))
+    return texts.map(lambda text: letter_profile(text).astype(np.float32).tobytes())
 
 
 @dataclass(frozen=True)
@@ -125,7 +125,7 @@ def train_language_model(
     draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_000)) / 1_000_000
     drawn = labelled.where(draw < rates[F.col("lang")]).distinct()
     sample = drawn.select("lang", _profiles("text").alias("profile")).toPandas()
-    lang, profiles = sample["lang"].to_numpy(), np.stack(sample["profile"])
+    lang, profiles = sample["lang"].to_numpy(), np.frombuffer(b"".join(sample["profile"]), np.float32).reshape(len(sample), DIMENSIONS)
 
     listed = {name: family for family, members in FAMILIES.items() for name in members}
     kin: dict[str, list[str]] = {}

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
+from pyspark.sql.types import BinaryType
 
 DIMENSIONS = 4096
 
@@ -31,9 +31,9 @@ def word_profile(text: str | None) -> np.ndarray:
     return profile / max(float(np.linalg.norm(profile)), 1e-9)
 
 
-@F.pandas_udf(ArrayType(FloatType()))
+@F.pandas_udf(BinaryType())
 def _profiles(texts: pd.Series) -> pd.Series:
-    return texts.map(word_profile)
+    return texts.map(lambda text: word_profile(text).tobytes())
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
@@ -68,7 +68,7 @@ def fit_grades(profiles: np.ndarray, grades: np.ndarray, penalty: float = 1e-4,
     levels, y = np.unique(grades, return_inverse=True)
     if len(levels) < 2:
         return GradeModel(levels, np.zeros(DIMENSIONS, np.float32), np.zeros(0))
-    x = profiles.astype(np.float32)
+    x = np.asarray(profiles, np.float32)
     share = 1 / (len(levels) * np.bincount(y)[y])
     below = np.arange(1, len(levels)) / len(levels)
     start = np.log(below / (1 - below))
@@ -108,7 +108,7 @@ def train_grade_model(
     rates = F.create_map(*[F.lit(x) for grade, n in found.items() for x in (grade, min(1.0, per_grade / n))])
     draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_000)) / 1_000_000
     sample = rows.where(draw < rates[F.col("grade")]).distinct().select("grade", _profiles("text").alias("profile")).toPandas()
-    return fit_grades(np.stack(sample["profile"]), sample["grade"].to_numpy())
+    return fit_grades(np.frombuffer(b"".join(sample["profile"]), np.float32).reshape(len(sample), DIMENSIONS), sample["grade"].to_numpy())
 
 
 def grade_of(text: Column, model: GradeModel) -> Column:
