@@ -58,14 +58,16 @@ def pruned_graph(unit: np.ndarray) -> list[np.ndarray]:
 
 
 def range_search(unit: np.ndarray, edges: list[np.ndarray], start: int, query: int, cosine: float) -> list[int]:
-    """Vectors within ``cosine`` of one, by greedy steps from ``start``.
+    """Vectors within ``cosine`` of one, by greedy steps from ``start`` and from itself.
 
+    A dense group may have no edge that leads in from outside; the query's own
+    edges reach it then.
     The search goes on from the nearest vector seen while that is among the best
     ``BEAM``, and from every vector within the range or just outside it.
     """
-    seen, best, found = {start}, [], []
-    first = float(unit[start] @ unit[query])
-    todo = [(-first, start)]
+    seen, best, found = {start, query}, [], []
+    todo = [(-float(unit[i] @ unit[query]), i) for i in seen]
+    heapq.heapify(todo)
     while todo:
         away, at = heapq.heappop(todo)
         if -away < cosine - 0.05 and len(best) >= BEAM and -away < best[0]:
