@@ -32,7 +32,10 @@ def _unit(vectors: pd.Series) -> np.ndarray:
 
 
 def pruned_graph(unit: np.ndarray) -> list[np.ndarray]:
-    """Neighbours of each vector: the nearest first, less those that a chosen one is close to."""
+    """Neighbours of each vector: the nearest ones, less those that a chosen one is close to.
+
+    Edges lead both ways, so that no vector is out of reach.
+    """
     n, single = len(unit), unit.astype(np.float32)
     near = min(CANDIDATES, n - 1)
     if not near:
@@ -54,7 +57,10 @@ def pruned_graph(unit: np.ndarray) -> list[np.ndarray]:
             open_ &= ALPHA * between > away
             open_[np.arange(len(own)), first] = False
         chosen += [row[row >= 0] for row in picks]
-    return chosen
+    tails, heads = np.repeat(np.arange(n), [len(row) for row in chosen]), np.concatenate(chosen)
+    tails, heads = np.concatenate([tails, heads]), np.concatenate([heads, tails])
+    order = np.argsort(tails, kind="stable")
+    return np.split(heads[order], np.cumsum(np.bincount(tails, minlength=n))[:-1])
 
 
 def range_search(unit: np.ndarray, edges: list[np.ndarray], start: int, query: int, cosine: float) -> list[int]:
