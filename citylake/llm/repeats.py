@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cache
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -11,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citylake.llm.common import stored
+from citylake.llm.suffix_merge import decoded, front_coded, merge_runs
 
 #: Bytes that must stand elsewhere in one piece.
 MATCH = 400
@@ -19,6 +23,12 @@ MATCH = 400
 GRAM = 250
 #: Window starts handled at a time, which bounds the memory that a long text needs.
 BLOCK = 1 << 18
+#: Suffixes that a task sorts in memory at a time, and those merged in one range of keys.
+RUN = 100_000
+RANGE = 500_000
+#: One in so many different suffixes is a sample for the bounds of the ranges.
+SAMPLED = 64
+PLACE = np.dtype([("row", np.int64), ("at", np.int32), ("windows", np.int32), ("copied", np.bool_)])
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -60,13 +70,14 @@ def _blocks(text: bytes, match: int, size: int) -> Iterator[tuple[int, np.ndarra
         yield start, data[start : start + size + match - 1]
 
 
-def stretches(text: bytes, match: int, gram: int, block_size: int) -> Iterator[tuple[np.ndarray, ...]]:
+def stretches(text: bytes, match: int, gram: int, block_size: int) -> Iterator[tuple]:
     """Runs of neighbouring windows that share an anchor.
 
     The anchor of a window is the leftmost of its pieces of ``gram`` bytes with
     the smallest hash, so equal windows have equal anchors at equal places.
-    Gives the first window, the number of windows, the anchor's hash and a hash
-    of all the bytes that the windows span.
+    Gives the first window, the number of windows, the bytes from there to the
+    anchor, the anchor's hash, and for one in ``SAMPLED`` kinds of surroundings
+    the text from the anchor on.
     """
     for offset, block in _blocks(text, match, block_size):
         hashes = RollingHash(block)
@@ -79,8 +90,12 @@ def stretches(text: bytes, match: int, gram: int, block_size: int) -> Iterator[t
         new = (grams[: len(least) - 1] == least[:-1]) | (least[1:] != least[:-1])
         at = np.append(0, np.flatnonzero(new) + 1)
         windows = np.diff(at, append=len(least))
-        whole = hashes.of(at, windows + match - 1)
-        yield at + offset, windows, least[at].view(np.int64), whole.view(np.int64)
+        left = np.lib.stride_tricks.sliding_window_view(grams, span)[at].argmin(axis=1)
+        sample = np.full(len(at), None, object)
+        for i in np.flatnonzero(hashes.of(at, windows + match - 1) % np.uint64(SAMPLED) == 0):
+            start = at[i] + left[i]
+            sample[i] = block[start : start + match].tobytes()
+        yield at + offset, windows, left, least[at].view(np.int64), sample
 
 
 def _table(parts: list[tuple], columns: list[str]) -> pd.DataFrame:
@@ -89,6 +104,78 @@ def _table(parts: list[tuple], columns: list[str]) -> pd.DataFrame:
     return pd.DataFrame({"row": rows} | {name: np.concatenate([part[i] for part in parts]) for i, name in enumerate(columns, 1)})
 
 
+def suffix_key(text: bytes, at: int, windows: int, left: int, match: int) -> bytes:
+    """The text of a run of windows from its anchor on, then what stands before the anchor, backwards."""
+    anchor = at + left
+    return text[anchor : at + windows + match - 1] + text[at:anchor][::-1] + left.to_bytes(4, "big")
+
+
+def key_text(key: bytes) -> bytes:
+    """The text of a run of windows, from its key."""
+    end = len(key) - 4 - int.from_bytes(key[-4:], "big")
+    return key[end:-4][::-1] + key[:end]
+
+
+def sorted_pieces(suffixes: list[tuple], splitters: list[bytes]) -> pd.DataFrame:
+    """One sorted run of (key, row, at, windows), front-coded, in a piece for each range of keys.
+
+    Each key stands in it once, with its first place; ``copies`` are its other places.
+    """
+    suffixes.sort()
+    kinds = [(key, list(group)) for key, group in groupby(suffixes, itemgetter(0))]
+    keys = [key for key, _ in kinds]
+    edges = [0, *[bisect_left(keys, splitter) for splitter in splitters], len(keys)]
+    pieces = []
+    for part, (start, end) in enumerate(pairwise(edges)):
+        if start < end:
+            places = np.array([(*group[0][1:], len(group) > 1) for _, group in kinds[start:end]], PLACE)
+            copies = np.array([(*copy[1:], True) for _, group in kinds[start:end] for copy in group[1:]], PLACE)
+            pieces.append((part, *front_coded(keys[start:end]), places.tobytes(), copies.tobytes()))
+    return pd.DataFrame(pieces, columns=["part", "lengths", "tails", "places", "copies"])
+
+
+def merged_places(pieces: pd.DataFrame, match: int, gram: int) -> pd.DataFrame:
+    """What the sorted suffixes of one range of keys tell about their places.
+
+    Equal neighbours repeat as a whole: ``repeated`` is true. Neighbours that
+    share the anchor but not all surroundings, and the first and last of the
+    range, give each of their windows with its hash; ``repeated`` is then null
+    for windows still in question and false for those that only serve as partners.
+    """
+    runs = [decoded(*piece) for piece in zip(pieces["lengths"], pieces["tails"])]
+    places = [np.frombuffer(piece, PLACE) for piece in pieces["places"]]
+    whole = [np.frombuffer(b"".join(pieces["copies"]), PLACE)]
+    single = []
+    kind, key, before = [], b"", gram
+
+    def close(after: int) -> None:
+        own = np.array([places[run][at] for run, at in kind], PLACE)
+        copied = len(own) > 1 or bool(own["copied"][0])
+        if copied:
+            whole.append(own)
+        if max(before, after) >= gram:
+            hashes = RollingHash(np.frombuffer(key_text(key), np.uint8)).all(match).view(np.int64)
+            single.append((own["row"][0], own["at"][0] + np.arange(len(hashes)), hashes, np.full(len(hashes), copied)))
+
+    for shared, found, run, at in merge_runs(runs):
+        if kind and shared == len(found) == len(key):
+            kind.append((run, at))
+            continue
+        if kind:
+            close(shared)
+            before = shared
+        kind, key = [(run, at)], found
+    close(gram)
+    whole = np.concatenate(whole)
+    out = pd.DataFrame({"row": whole["row"], "at": whole["at"], "windows": whole["windows"], "repeated": True})
+    out["window"] = _mixed(out["row"].to_numpy().view(np.uint64) + out["at"].to_numpy().astype(np.uint64)).view(np.int64)
+    if single:
+        ends = _table(single, ["at", "window", "copied"]).assign(windows=1)
+        ends["repeated"] = ends.pop("copied").map({True: False, False: None})
+        out = pd.concat([out.astype({"repeated": object}), ends])
+    return out[["row", "at", "windows", "window", "repeated"]]
+
+
 def cut_repeats(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", match: int = MATCH, gram: int = GRAM, block: int = BLOCK
 ) -> DataFrame:
@@ -99,13 +186,18 @@ def cut_repeats(
     places may lie in one text and overlap; strings never cross texts. All
     copies of a passage go. Null texts count as empty, repeated rows as copies.
 
-    Windows are compared by hash, most of them many at a time. Runs of windows
-    with one anchor whose bytes stand elsewhere too repeat as a whole; runs whose
-    anchor is unique hold no repeat. Only where an anchor stands in different
-    surroundings, around the ends of passages, is each window compared by itself,
-    with one run for each of the surroundings. Rows are told apart by a 64-bit
-    hash of id and text.
+    A distributed merge sort of suffixes finds them. Only suffixes at anchors take
+    part, which equal strings have at equal places, and of these only anchors that
+    stand more than once. Tasks sort their suffixes and exchange them front-coded,
+    by ranges of keys; each range is merged by a loser tree that knows the prefixes
+    its keys share. Equal neighbours repeat as a whole. Neighbours that part after
+    the anchor lie around the ends of passages, where each window is compared by
+    itself, by hash. Rows are told apart by a 64-bit hash of id and text.
+
+    Spark's driver holds one key of ``match`` bytes for each range of some
+    ``RANGE`` suffixes.
     """
+    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn(
         "row", F.xxhash64("doc_id", "text")
     )
@@ -118,51 +210,47 @@ def cut_repeats(
                 for part in stretches(text.encode(), match, gram, block)
             ]
             if found:
-                yield _table(found, ["at", "windows", "anchor", "whole"])
+                yield _table(found, ["at", "windows", "left", "anchor", "sample"])
 
-    place = "row long, at int, windows int"
     runs = (
         rows.where(F.octet_length("text") >= match)
         .select("text", "row")
-        .mapInPandas(find, f"{place}, anchor long, whole long")
+        .mapInPandas(find, "row long, at int, windows int, left int, anchor long, sample binary")
         .withColumn("mark", F.xxhash64("anchor"))
     )
     shared = runs.groupBy("anchor").count().where("count > 1").select(F.xxhash64("anchor").alias("mark"))
-    runs = stored(runs.join(shared, "mark", "left_semi").drop("mark"))
-    kinds = runs.groupBy("anchor", "whole").agg(
-        F.count("*").alias("copies"), F.min(F.struct("row", "at", "windows")).alias("first")
-    )
-    kinds = kinds.withColumn("kinds", F.count("*").over(Window.partitionBy("anchor"))).where("copies > 1 or kinds > 1")
-    repeated = kinds.where("copies > 1").select(F.xxhash64("anchor", "whole").alias("run"))
-    found = runs.withColumn("run", F.xxhash64("anchor", "whole")).join(repeated, "run", "left_semi")
+    runs = stored(runs.join(shared, "mark", "left_semi").drop("mark", "anchor"))
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), runs.count() // RANGE)
+    splitters = range_splitters(runs.where("sample is not null").select("sample").distinct(), ranges)
 
-    compared = (
-        kinds.where("kinds > 1")
-        .select("first.*", "anchor", (F.col("copies") == 1).alias("open"))
-        .groupBy("row")
-        .agg(*[F.collect_list(name).alias(name) for name in ("at", "windows", "anchor", "open")])
-    )
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        suffixes = []
         for batch in batches:
-            found = [
-                (row, *part)
-                for row, text, *own in batch.itertuples(index=False)
-                for part in single_windows(text.encode(), *own, match, block)
-            ]
-            if found:
-                yield _table(found, ["at", "window", "open"]).assign(windows=1)
-
-    windows = (
-        rows.join(compared, "row")
-        .select("row", "text", "at", "windows", "anchor", "open")
-        .mapInPandas(compare, f"{place}, window long, open boolean")
+            for row, text, own in batch.itertuples(index=False):
+                text = text.encode()
+                for run in own:
+                    at, windows, left = run["at"], run["windows"], run["left"]
+                    suffixes.append((suffix_key(text, at, windows, left, match), row, at, windows))
+                    if len(suffixes) == RUN:
+                        yield sorted_pieces(suffixes, splitters)
+                        suffixes = []
+        if suffixes:
+            yield sorted_pieces(suffixes, splitters)
+
+    def merge(pieces: pd.DataFrame) -> pd.DataFrame:
+        return merged_places(pieces, match, gram)
+
+    own = runs.groupBy("row").agg(F.collect_set(F.struct("at", "windows", "left")).alias("own"))
+    repeats = (
+        rows.join(own, "row")
+        .select("row", "text", "own")
+        .mapInPandas(sort, "part int, lengths binary, tails binary, places binary, copies binary")
+        .groupBy("part")
+        .applyInPandas(merge, "row long, at int, windows int, window long, repeated boolean")
         .withColumn("same", F.count("*").over(Window.partitionBy("window")))
-        .where("open and same > 1")
-    )
-    places = ["row", "at", "windows"]
-    repeats = found.select(places).unionByName(windows.select(places)).groupBy("row").agg(
-        F.collect_list("at").alias("at"), F.collect_list("windows").alias("windows")
+        .where("repeated or (repeated is null and same > 1)")
+        .groupBy("row")
+        .agg(F.collect_list("at").alias("at"), F.collect_list("windows").alias("windows"))
     )
 
     @F.pandas_udf("spans array<struct<start:int,end:int>>, kept binary")
@@ -176,18 +264,11 @@ def cut_repeats(
     )
 
 
-def single_windows(
-    text: bytes, at: np.ndarray, windows: np.ndarray, anchor: np.ndarray, is_open: np.ndarray, match: int, block_size: int
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """Place and hash of each window in the given runs, and whether its run is open."""
-    for offset, block in _blocks(text, match, block_size):
-        here = (at >= offset) & (at < offset + block_size)
-        if here.any():
-            sizes = windows[here]
-            steps = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            starts = np.repeat(at[here], sizes) + steps
-            mark = _mixed(np.repeat(anchor[here], sizes).view(np.uint64))
-            yield starts, (RollingHash(block).of(starts - offset, match) ^ mark).view(np.int64), np.repeat(is_open[here], sizes)
+def range_splitters(samples: DataFrame, ranges: int) -> list[bytes]:
+    """Keys that part the sampled ones into ranges of about equal size, from some 50 samples a range."""
+    every = max(1, samples.count() // (50 * ranges))
+    found = sorted(bytes(row[0]) for row in samples.where(F.pmod(F.xxhash64("sample"), F.lit(every)) == 0).collect())
+    return sorted({found[len(found) * i // ranges] for i in range(1, ranges)}) if found else []
 
 
 def without_windows(text: str, at: np.ndarray | None, windows: np.ndarray | None, match: int) -> tuple[list, bytes]:
