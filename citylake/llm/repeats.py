@@ -137,16 +137,17 @@ def sorted_pieces(suffixes: list[tuple], splitters: list[bytes]) -> pd.DataFrame
 def merged_places(pieces: pd.DataFrame, match: int, gram: int) -> pd.DataFrame:
     """What the sorted suffixes of one range of keys tell about their places.
 
-    Equal neighbours repeat as a whole: ``repeated`` is true. Neighbours that
-    share the anchor but not all surroundings, and the first and last of the
-    range, give each of their windows with its hash; ``repeated`` is then null
-    for windows still in question and false for those that only serve as partners.
+    Equal neighbours repeat as a whole. Where neighbours share the anchor but not
+    all surroundings, their windows are compared one by one. For all of these,
+    ``repeated`` is true. The first and the last anchor of the range may go on in the
+    next one, so their different windows are given with their hashes: ``repeated``
+    is null for those still in question and false for those that are only partners.
     """
     runs = [decoded(*piece) for piece in zip(pieces["lengths"], pieces["tails"])]
     places = [np.frombuffer(piece, PLACE) for piece in pieces["places"]]
     whole = [np.frombuffer(b"".join(pieces["copies"]), PLACE)]
     single = []
-    kind, key, before = [], b"", gram
+    kind, key, before, anchor = [], b"", gram, 0
 
     def close(after: int) -> None:
         own = np.array([places[run][at] for run, at in kind], PLACE)
@@ -155,7 +156,8 @@ def merged_places(pieces: pd.DataFrame, match: int, gram: int) -> pd.DataFrame:
             whole.append(own)
         if max(before, after) >= gram:
             hashes = RollingHash(np.frombuffer(key_text(key), np.uint8)).all(match).view(np.int64)
-            single.append((own["row"][0], own["at"][0] + np.arange(len(hashes)), hashes, np.full(len(hashes), copied)))
+            same = [np.full(len(hashes), value) for value in (copied, anchor)]
+            single.append((own["row"][0], own["at"][0] + np.arange(len(hashes)), hashes, *same))
 
     for shared, found, run, at in merge_runs(runs):
         if kind and shared == len(found) == len(key):
@@ -164,16 +166,28 @@ def merged_places(pieces: pd.DataFrame, match: int, gram: int) -> pd.DataFrame:
         if kind:
             close(shared)
             before = shared
+            anchor += shared < gram
         kind, key = [(run, at)], found
     close(gram)
     whole = np.concatenate(whole)
-    out = pd.DataFrame({"row": whole["row"], "at": whole["at"], "windows": whole["windows"], "repeated": True})
-    out["window"] = _mixed(out["row"].to_numpy().view(np.uint64) + out["at"].to_numpy().astype(np.uint64)).view(np.int64)
+    out = [pd.DataFrame({"row": whole["row"], "at": whole["at"], "windows": whole["windows"]}).assign(repeated=True, window=0)]
     if single:
-        ends = _table(single, ["at", "window", "copied"]).assign(windows=1)
-        ends["repeated"] = ends.pop("copied").map({True: False, False: None})
-        out = pd.concat([out.astype({"repeated": object}), ends])
-    return out[["row", "at", "windows", "window", "repeated"]]
+        ends = _table(single, ["at", "window", "copied", "anchor"])
+        met = ends["window"].duplicated(keep=False)
+        out.append(neighbours_joined(ends[met & ~ends["copied"]]).assign(repeated=True, window=0))
+        ends["repeated"] = (met | ends["copied"]).map({True: False, False: None})
+        out.append(ends[ends["anchor"].isin([0, anchor])].drop_duplicates("window").assign(windows=1))
+    found = pd.concat([part.astype({"repeated": object}) for part in out])
+    place = _mixed(found["row"].to_numpy(np.int64).view(np.uint64) + found["at"].to_numpy(np.uint64)).view(np.int64)
+    found["window"] = np.where(found["repeated"].eq(True), place, found["window"])
+    return found[["row", "at", "windows", "window", "repeated"]]
+
+
+def neighbours_joined(places: pd.DataFrame) -> pd.DataFrame:
+    """Runs of windows that follow each other in one text, from single windows in order."""
+    row, at = places["row"].to_numpy(), places["at"].to_numpy()
+    starts = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (at[1:] != at[:-1] + 1))[: len(row)])
+    return pd.DataFrame({"row": row[starts], "at": at[starts], "windows": np.diff(starts, append=len(row))})
 
 
 def cut_repeats(
