@@ -9,7 +9,7 @@ re-fetches never gathers in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -321,3 +321,26 @@ def lookback(readings: DataFrame, as_of: str, days: int, date_col: str = "date")
     d = F.col(date_col).try_cast(T.DateType())
     end = F.lit(as_of).cast(T.DateType())
     return readings.filter(d.between(F.date_sub(end, days), end))
+
+
+def missing_ranges(readings: DataFrame, sensors: DataFrame, as_of: str, days: int) -> DataFrame:
+    """The longest runs of days without a reading, per sensor, in the ``days`` before ``as_of`` and that day.
+
+    ``readings`` has sensor_id and date, ``sensors`` sensor_id and location_id.
+    ``date_to`` is the day after the range, as requests exclude their end. The
+    days around the look-back close the first and last gap, so a sensor
+    without any reading has one range.
+    """
+    end = F.lit(as_of).cast(T.DateType())
+    edges = F.explode(F.array(F.date_sub(end, days + 1), F.date_add(end, 1)))
+    known = lookback(readings, as_of, days).select("sensor_id", F.col("date").try_cast(T.DateType()).alias("day"))
+    marks = known.join(sensors.select("sensor_id", "location_id"), "sensor_id").unionByName(
+        sensors.select("sensor_id", edges.alias("day"), "location_id")
+    )
+    following = F.lead("day").over(Window.partitionBy("sensor_id").orderBy("day"))
+    gap = (F.date_diff("following", "day") - 1).alias("missing_days")
+    return (
+        marks.withColumn("following", following)
+        .select("sensor_id", "location_id", F.date_add("day", 1).alias("date_from"), F.col("following").alias("date_to"), gap)
+        .where("missing_days > 0")
+    )

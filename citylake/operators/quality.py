@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -438,14 +439,25 @@ def audit_verdict(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Rule:
-    """One column expectation: kind is exists, not_null, between, positive or greater_than."""
+    """One expectation: kind is exists, not_null, between, positive, greater_than or condition.
+
+    A ``condition`` rule is the user's own: a name and a Boolean SQL expression
+    over the table's columns, which every row has to meet.
+    """
 
     kind: str
-    column: str
+    column: str | None
     threshold: float = 0.0
     min_value: float | None = None
     max_value: float | None = None
     nulls: str = "fail"
+    name: str | None = None
+    condition: str | None = None
+
+
+def own_rule(name: str, condition: str) -> Rule:
+    """A rule of the user's own; rows where the condition is false or unknown violate it."""
+    return Rule("condition", None, name=name, condition=condition)
 
 
 def exists(c: str) -> Rule:
@@ -481,6 +493,13 @@ SUITE_RESULT = T.StructType([
 
 def _rule_measures(df: DataFrame, rule: Rule, tag: str) -> tuple[list[Column], bool]:
     """Aggregates for one rule, and whether the rule can run at all."""
+    if rule.kind == "condition":
+        met = F.expr(rule.condition)
+        try:
+            df.select(met)
+        except AnalysisException:
+            return [], False
+        return [_safe_count_if(~F.coalesce(met, F.lit(False))).alias(f"{tag}_bad")], True
     if rule.kind not in KINDS or rule.column not in df.columns:
         return [], False
     if rule.kind == "exists":
@@ -538,8 +557,8 @@ def run_suites(df: DataFrame, suites: Mapping[str, Sequence[Rule]]) -> DataFrame
                 vals = dict(passed=passed, element_count=n, unexpected_count=bad, unexpected_pct=pct)
             is_between = runnable and rule.kind == "between"
             rows.append(F.struct(
-                F.lit(suite).alias("suite"), F.lit(i).alias("ordinal"), F.lit(rule.kind).alias("rule"),
-                F.lit(rule.column).alias("column_name"), vals["passed"].alias("passed"),
+                F.lit(suite).alias("suite"), F.lit(i).alias("ordinal"), F.lit(rule.name or rule.kind).alias("rule"),
+                F.lit(rule.column).cast("string").alias("column_name"), vals["passed"].alias("passed"),
                 vals["element_count"].cast("long").alias("element_count"),
                 vals["unexpected_count"].cast("long").alias("unexpected_count"),
                 vals["unexpected_pct"].cast("double").alias("unexpected_pct"),

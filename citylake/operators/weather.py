@@ -343,3 +343,23 @@ def dashboard(series: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
         F.max(F.when(F.col("field") == "humidity_pct", F.col("band"))).alias("humidity_band"),
     )
     return stats.join(latest, "location", "left")
+
+
+def forecast_error(parsed: DataFrame) -> DataFrame:
+    """How far forecast hours lie from what was observed later, by field and hours ahead.
+
+    ``parsed`` has fetch_id, fetched_at, location, ts and the fields. Values of
+    hours after their fetch are forecasts; the actual value is the observation
+    fetched last. Forecasts of hours that were never observed are left out.
+    """
+    ahead = F.coalesce(F.col("ts") > F.col("fetched_at"), F.lit(False))
+    values = _long_form(parsed, FIELDS, ["location", "ts", "fetched_at", "fetch_id"])
+    hour = ["location", "ts", "field"]
+    actual = values.where(~ahead).groupBy(hour).agg(F.max_by("value", F.struct("fetched_at", "fetch_id")).alias("actual"))
+    lead = F.ceil((F.unix_micros("ts") - F.unix_micros("fetched_at")) / 3_600_000_000).cast("int")
+    error = F.abs(F.col("value") - F.col("actual"))
+    return (
+        values.where(ahead).join(actual, hour)
+        .groupBy("field", lead.alias("lead_hours"))
+        .agg(F.count("*").alias("forecasts"), F.avg(error).alias("mean_abs_error"), F.max(error).alias("max_abs_error"))
+    )

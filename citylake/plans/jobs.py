@@ -8,6 +8,7 @@ All other jobs return one lazy DataFrame plan over the landed tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -161,6 +162,12 @@ def readings_lookback(spark: SparkSession, landed_dir: str) -> DataFrame:
     return _lake(spark, landed_dir).readings_lookback
 
 
+def sensor_refetch_plan(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Date ranges that each target sensor still lacks, to request only those."""
+    lake = _lake(spark, landed_dir)
+    return ingest.missing_ranges(lake.sensor_day_readings, lake.target_sensors, lake.readings_as_of, lake.readings_days)
+
+
 def pivot_pollutants(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Readings as one row per day and station with PM2.5, NO2 and ozone means."""
     return _lake(spark, landed_dir).pivot_pollutants
@@ -398,6 +405,16 @@ def taxi_quality_suites(spark: SparkSession, landed_dir: str) -> DataFrame:
     return quality.run_suites(_lake(spark, landed_dir).FactTaxiDaily, quality.TAXI_SUITES)
 
 
+#: Rules on the daily trip fact beside the preset ones: a name and what each row has to meet.
+OWN_TAXI_RULES = (("tips_within_fare", "total_tips <= total_fare"), ("has_passengers", "total_passengers >= 1"))
+
+
+def custom_rule_suite(spark: SparkSession, landed_dir: str, own_rules: Sequence[tuple[str, str]] = OWN_TAXI_RULES) -> DataFrame:
+    """The 'service' suite and the caller's own rules on the daily trip fact, in one pass."""
+    rules = [*quality.TAXI_SUITES["service"], *[quality.own_rule(*rule) for rule in own_rules]]
+    return quality.run_expectation_suite(_lake(spark, landed_dir).FactTaxiDaily, rules).drop("observed_min", "observed_max")
+
+
 def suite_summary(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Per-suite totals of the preset suites."""
     fact = _lake(spark, landed_dir).FactTaxiDaily
@@ -527,3 +544,30 @@ def weather_threshold_bands(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def weather_dashboard(spark: SparkSession, landed_dir: str) -> DataFrame:
     return weather.dashboard(weather_series(spark, landed_dir), WEATHER_AS_OF)
+
+
+def weather_forecast_error(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Mean and largest forecast error by field and hours ahead."""
+    return weather.forecast_error(weather.parse_weather(_fetches(spark, landed_dir), keep=("fetch_id", "location", "fetched_at")))
+
+
+# --- SQL over Gold --------------------------------------------------------------
+
+MONTHLY_BOROUGHS = """
+WITH zones AS (SELECT taxi_zone_id, min(borough) AS borough FROM DimZone GROUP BY taxi_zone_id),
+air AS (
+  SELECT year, month, coalesce(borough, 'Unknown') AS borough, avg(pm25) AS avg_pm25
+  FROM FactAirQualityDaily a JOIN DimDate d ON a.date_key = d.date_key
+  LEFT JOIN zones z ON a.taxi_zone_id = z.taxi_zone_id GROUP BY ALL),
+trips AS (
+  SELECT year, month, coalesce(borough, 'Unknown') AS borough, sum(total_trips) AS trips, sum(total_fare) AS revenue_usd
+  FROM FactTaxiDaily f JOIN DimDate d ON f.date_key = d.date_key
+  LEFT JOIN zones z ON f.pickup_zone_id = z.taxi_zone_id GROUP BY ALL)
+SELECT t.year, t.month, t.borough, trips, revenue_usd, avg_pm25
+FROM trips t LEFT JOIN air a ON t.year = a.year AND t.month = a.month AND t.borough = a.borough
+"""
+
+
+def gold_sql_report(spark: SparkSession, landed_dir: str, statement: str = MONTHLY_BOROUGHS) -> DataFrame:
+    """Any SQL query over the Gold tables; by default trips, revenue and PM2.5 by month and borough."""
+    return _lake(spark, landed_dir).sql(statement)

@@ -124,6 +124,12 @@ class LandedLake:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def sql(self, statement: str) -> DataFrame:
+        """The answer to a query over the Gold tables, which become temporary views under their names."""
+        for name in GOLD_TABLES:
+            self.table(name).createOrReplaceTempView(name)
+        return self.spark.sql(statement)
+
 
 class StoredLake:
     """Tables written under the lake root, read back from storage."""

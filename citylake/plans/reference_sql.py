@@ -937,7 +937,34 @@ FROM a, t
 """
 
 # Query name -> reference SQL.
+# Missing days are listed one by one, then joined where they follow each other.
+SENSOR_REFETCH_PLAN_SQL = f"""
+WITH sensors AS ({TARGET_SENSORS_SQL}), readings AS ({SENSOR_DAY_READINGS_SQL}),
+days AS (SELECT CAST(unnest(generate_series(DATE '2025-08-02', DATE '2025-10-31', INTERVAL 1 DAY)) AS DATE) AS day),
+missing AS (
+  SELECT sensor_id, location_id, day, day - CAST(row_number() OVER (PARTITION BY sensor_id ORDER BY day) AS INT) AS island
+  FROM sensors s, days d
+  WHERE NOT EXISTS (SELECT 1 FROM readings r WHERE r.sensor_id = s.sensor_id AND TRY_CAST(r.date AS DATE) = d.day))
+SELECT sensor_id, location_id, min(day) AS date_from, max(day) + 1 AS date_to, CAST(count(*) AS INT) AS missing_days
+FROM missing GROUP BY sensor_id, location_id, island
+"""
+
+WEATHER_FORECAST_ERROR_SQL = f"""
+WITH parsed AS ({WEATHER_PARSE_SPARSE_SQL}),
+long AS (UNPIVOT parsed ON temperature_c, humidity_pct, precipitation_mm, wind_speed_kmh, pressure_hpa, cloud_cover_pct
+  INTO NAME field VALUE value),
+timed AS (SELECT * FROM long JOIN (SELECT DISTINCT fetch_id, fetched_at FROM weather_fetches) USING (fetch_id)),
+actual AS (
+  SELECT location, ts, field, value AS actual FROM timed WHERE ts <= fetched_at
+  QUALIFY row_number() OVER (PARTITION BY location, ts, field ORDER BY fetched_at DESC, fetch_id DESC) = 1)
+SELECT field, CAST(ceil((epoch_us(ts) - epoch_us(fetched_at)) / 3600000000) AS INT) AS lead_hours, count(*) AS forecasts,
+  avg(abs(value - actual)) AS mean_abs_error, max(abs(value - actual)) AS max_abs_error
+FROM timed JOIN actual USING (location, ts, field) WHERE ts > fetched_at GROUP BY 1, 2
+"""
+
 REFERENCE_SQL = {
+    "sensor_refetch_plan": SENSOR_REFETCH_PLAN_SQL,
+    "weather_forecast_error": WEATHER_FORECAST_ERROR_SQL,
     "silver_taxi_trips": CLEANED_TAXI_TRIPS_SQL,
     "gold_fact_taxi_daily": FACT_TAXI_DAILY_SQL,
     "q1_daily_trips": DAILY_TRIPS_SQL,
