@@ -9,12 +9,15 @@ instead, which pairs a point only with centroids in nearby cells.
 
 from __future__ import annotations
 
+import functools
+import itertools
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from citylake.config import checkpoint_root
 from citylake.functions.geo import EARTH_RADIUS_KM, haversine_km
 
 # Centroid lists up to this size are embedded in the plan; beyond it the
@@ -110,7 +113,7 @@ def nearest_zone(
     lat_col: str = "latitude",
     lon_col: str = "longitude",
     max_embedded: int = MAX_EMBEDDED_CENTROIDS,
-    grid_deg: float = 0.5,
+    cube_width: float = 2.0**-11,
 ) -> DataFrame:
     """Add taxi_zone_id, taxi_zone_name, borough and distance_km of the nearest centroid.
 
@@ -118,13 +121,14 @@ def nearest_zone(
     Distance is haversine; the smallest distance rounded to 9 places wins and
     ties go to the smaller list_position. A point with a null coordinate, or
     no centroids at all, gets null id and distance and 'Unknown' name and
-    borough. There is no distance cut-off.
+    borough. There is no distance cut-off. The size of the centroid list decides
+    how the search runs, not what it finds.
     """
     rows = _centroid_rows(centroids, max_embedded)
     if len(rows) <= max_embedded:
         best = _nearest_from_array(F.col(lat_col), F.col(lon_col), _embedded(rows)) if rows else None
         return _attach(points, best)
-    return _nearest_by_grid(points, centroids, lat_col, lon_col, grid_deg)
+    return _nearest_by_grid(points, centroids, lat_col, lon_col, cube_width)
 
 
 def _attach(points: DataFrame, best: Column | None) -> DataFrame:
@@ -136,94 +140,71 @@ def _attach(points: DataFrame, best: Column | None) -> DataFrame:
             F.lit(UNKNOWN).alias("borough"),
             F.lit(None).cast("double").alias("distance_km"),
         )
-    tmp = "__nearest"
-    return points.withColumn(tmp, best).select(
-        *[F.col(c) for c in points.columns],
-        F.col(f"{tmp}.zone_id").alias("taxi_zone_id"),
-        F.coalesce(F.col(f"{tmp}.zone_name"), F.when(F.col(tmp).isNull(), F.lit(UNKNOWN))).alias("taxi_zone_name"),
-        F.coalesce(F.col(f"{tmp}.borough"), F.when(F.col(tmp).isNull(), F.lit(UNKNOWN))).alias("borough"),
-        F.col(f"{tmp}.distance_km").alias("distance_km"),
-    )
+    return _with_zone(points.columns, points.withColumn("__nearest", best), "__nearest")
 
 
-def _nearest_by_grid(
-    points: DataFrame, centroids: DataFrame, lat_col: str, lon_col: str, grid_deg: float
-) -> DataFrame:
+def _nearest_by_grid(points: DataFrame, centroids: DataFrame, lat_col: str, lon_col: str, width: float) -> DataFrame:
     """Exact nearest centroid for centroid lists too large to embed in the plan.
 
-    Centroids are bucketed into square cells of ``grid_deg`` degrees. Each
-    point is joined (an equi-join on the cell id) to the centroids of its own
-    cell and the eight around it. The best of those is exact when it is closer
-    than anything outside that 3x3 block can be: a latitude edge is at least
-    R * dlat away, and a longitude edge at least R * asin(cos(lat) * sin(dlon)).
-    Points not settled this way repeat with cells twice as large; once a cell
-    spans 180 degrees the block holds every centroid. Each level is
-    checkpointed, so the plan stays flat however many levels run.
+    Places are points of a unit sphere in space, so nothing special happens at
+    the poles or where longitudes wrap. Each point is joined (an equi-join on the
+    cell) to the centroids of its own cube of ``width`` and the 26 around it. The
+    best of those is exact if it is closer than ``width``, for all others are
+    farther. Points not settled repeat with cubes four times as wide, until the
+    cubes hold the whole sphere. Each level is checkpointed, so the plan stays
+    flat however many levels run.
     """
-    from citylake.config import checkpoint_root
-
     checkpoint_root(points.sparkSession)
     pts = points.withColumn("__pid", F.monotonically_increasing_id()).checkpoint()
-    cents = centroids.select("zone_id", "zone_name", "borough", "lat", "lon", "list_position").filter(
-        F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    )
-    pending = pts.filter(F.col(lat_col).isNotNull() & F.col(lon_col).isNotNull()).select(
-        "__pid", F.col(lat_col).alias("__lat"), F.col(lon_col).alias("__lon")
-    )
+    cents = centroids.select("zone_id", "zone_name", "borough", "lat", "lon", "list_position").dropna(subset=["lat", "lon"])
+    pending = pts.select("__pid", F.col(lat_col).alias("__lat"), F.col(lon_col).alias("__lon")).dropna()
     found = []
-    width = grid_deg
     while True:
-        last = width >= 180.0
-        cells = cents.select(
-            "*",
-            F.floor((F.col("lat") + 90.0) / width).cast("long").alias("__cy"),
-            F.floor((F.col("lon") + 180.0) / width).cast("long").alias("__cx"),
-        )
-        offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
-                            for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
-        probes = pending.select(
-            "*",
-            F.floor((F.col("__lat") + 90.0) / width).cast("long").alias("__y0"),
-            F.floor((F.col("__lon") + 180.0) / width).cast("long").alias("__x0"),
-        ).select("*", F.explode(offsets).alias("__o")).select(
-            "*", (F.col("__y0") + F.col("__o.dy")).alias("__cy"), (F.col("__x0") + F.col("__o.dx")).alias("__cx")
-        )
-        joined = probes.join(cells, ["__cy", "__cx"]).withColumn(
-            "__d", haversine_km("__lat", "__lon", "lat", "lon")
-        )
-        order = F.struct(F.round("__d", RANK_DECIMALS), F.col("list_position"))
-        best = joined.groupBy("__pid", "__lat", "__lon", "__y0", "__x0").agg(
-            F.min_by(F.struct("zone_id", "zone_name", "borough", F.col("__d").alias("distance_km")), order).alias("b"),
-        )
-        lat_margin = F.least(
-            F.col("__lat") - ((F.col("__y0") - 1) * width - 90.0),
-            ((F.col("__y0") + 2) * width - 90.0) - F.col("__lat"),
+        last = width >= 2.0
+        around = F.explode(F.array(*[F.struct(*map(F.lit, step)) for step in itertools.product((-1, 0, 1), repeat=3)]))
+        probes = pending.withColumn("__own", _cube("__lat", "__lon", width)).select("*", around.alias("__step")).select(
+            "__pid", "__lat", "__lon",
+            F.struct(*[(F.col(f"__own.{axis}") + F.col(f"__step.col{k}")).alias(axis) for k, axis in enumerate("xyz", 1)]).alias("__cube"),
         )
-        lon_gap = F.least(
-            F.col("__lon") - ((F.col("__x0") - 1) * width - 180.0),
-            ((F.col("__x0") + 2) * width - 180.0) - F.col("__lon"),
+        distance = haversine_km("__lat", "__lon", "lat", "lon")
+        best = (
+            probes.join(cents.withColumn("__cube", _cube("lat", "lon", width)), "__cube")
+            .withColumn("distance_km", distance)
+            .groupBy("__pid")
+            .agg(F.min_by(
+                F.struct("zone_id", "zone_name", "borough", "distance_km"),
+                F.struct(F.round("distance_km", RANK_DECIMALS), "list_position"),
+            ).alias("b"))
         )
-        lon_margin = F.when(
-            lon_gap >= 90.0, F.lit(math.pi / 2)
-        ).otherwise(F.asin(F.cos(F.radians("__lat")) * F.sin(F.radians(lon_gap))))
-        margin_km = F.least(F.radians(lat_margin), lon_margin) * EARTH_RADIUS_KM
-        exact = F.lit(True) if last else (F.col("b.distance_km") < margin_km)
-        level = best.filter(exact).select("__pid", "b").checkpoint()
+        if not last:
+            reach_km = 2 * EARTH_RADIUS_KM * math.asin(width / 2)
+            best = best.filter(F.col("b.distance_km") < reach_km * (1 - 1e-6))
+        level = best.checkpoint()
         found.append(level)
         if last:
             break
         pending = pending.join(level.select("__pid"), "__pid", "left_anti").checkpoint()
         if pending.isEmpty():
             break
-        width = min(width * 2.0, 180.0)
-    settled = found[0]
-    for level in found[1:]:
-        settled = settled.unionByName(level)
-    out = pts.join(settled, "__pid", "left")
-    return out.select(
-        *[F.col(c) for c in points.columns],
-        F.col("b.zone_id").alias("taxi_zone_id"),
-        F.coalesce(F.col("b.zone_name"), F.when(F.col("b").isNull(), F.lit(UNKNOWN))).alias("taxi_zone_name"),
-        F.coalesce(F.col("b.borough"), F.when(F.col("b").isNull(), F.lit(UNKNOWN))).alias("borough"),
-        F.col("b.distance_km").alias("distance_km"),
+        width *= 4
+    settled = functools.reduce(DataFrame.unionByName, found)
+    return _with_zone(points.columns, pts.join(settled, "__pid", "left"), "b")
+
+
+def _cube(lat_col: str, lon_col: str, width: float) -> Column:
+    """The cube of space that holds a place on the unit sphere."""
+    lat, lon = F.radians(lat_col), F.radians(lon_col)
+    places = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    return F.struct(*[F.floor((place + 1) / width).alias(axis) for axis, place in places.items()])
+
+
+def _with_zone(columns: list[str], matched: DataFrame, best: str) -> DataFrame:
+    """The points' own columns and those of the struct column ``best``, null where nothing matched."""
+    unknown = F.when(F.col(best).isNull(), F.lit(UNKNOWN))
+    return matched.select(
+        *columns,
+        F.col(f"{best}.zone_id").alias("taxi_zone_id"),
+        F.coalesce(F.col(f"{best}.zone_name"), unknown).alias("taxi_zone_name"),
+        F.coalesce(F.col(f"{best}.borough"), unknown).alias("borough"),
+        F.col(f"{best}.distance_km").alias("distance_km"),
     )

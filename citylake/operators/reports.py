@@ -8,6 +8,7 @@ makes the flat report fail at run time through ``raise_error``.
 from __future__ import annotations
 
 from collections.abc import Mapping
+import uuid
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -93,14 +94,15 @@ def flat_report(
     avg_fare = dollars(round_ratio_half_even("fare_u", "fare_n", 2, 2), separators=False)
     mean_dist = F.coalesce(round_ratio_half_even("dist_u", "dist_n", 2, 1), F.lit(0.0))
     distance = F.concat(F.regexp_replace(F.format_number(mean_dist, 1), ",", ""), F.lit(" miles"))
-    checked = F.when(F.col("row_count") == 0, F.raise_error(F.lit("the trip fact has no rows to report")))
-    return agg.select(
+    # A filter, so that the check runs whichever columns are asked for.
+    empty = F.raise_error(F.lit("the trip fact has no rows to report")).cast("boolean")
+    return agg.where(F.when(F.col("row_count") == 0, empty).otherwise(True)).select(
         F.concat(F.lit(REPORT_TITLE), F.lit(period)).alias("report_title"),
         F.lit(period).alias("period"),
         F.lit(run_time.strftime("%Y-%m-%d")).alias("export_date"),
         F.lit(run_time.strftime("%H:%M:%S")).alias("export_time"),
         F.lit(source).alias("source"),
-        F.coalesce(checked.cast("long"), F.col("row_count")).alias("row_count"),
+        "row_count",
         "total_trips",
         revenue.alias("total_revenue"),
         F.coalesce(F.col("total_passengers").cast("long"), zero_long).alias("total_passengers"),
@@ -215,17 +217,20 @@ def gold_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def report_file_name(period: str, run_time: datetime) -> str:
-    """File name of an exported report: the period and the run time, filesystem-safe."""
+    """File name of an exported report: the period, the run time and a mark of this export."""
     safe = "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in period)
-    return f"taxi_report_{safe}_{run_time.strftime('%Y%m%d_%H%M%S')}.json"
+    return f"taxi_report_{safe}_{run_time.strftime('%Y%m%d_%H%M%S')}_{uuid.uuid4().hex[:8]}.json"
 
 
 def write_report_json(report: DataFrame, folder: str, period: str, run_time: datetime) -> str:
-    """Write the report rows as UTF-8 JSON lines into ``folder/<file name>`` and return that path.
-
-    The report has one row, so the output is one JSON object in one part file.
-    """
+    """Write the one report row as a UTF-8 JSON file of its own into ``folder`` and return the file's path."""
     path = f"{folder.rstrip('/')}/{report_file_name(period, run_time)}"
-    report.coalesce(1).write.mode("overwrite").option("encoding", "UTF-8").json(path)
+    report.coalesce(1).write.option("encoding", "UTF-8").json(f"{path}.parts")
+    hadoop = report.sparkSession._jvm.org.apache.hadoop.fs.Path
+    parts = hadoop(f"{path}.parts")
+    files = parts.getFileSystem(report.sparkSession._jsc.hadoopConfiguration())
+    [written] = files.globStatus(hadoop(parts, "part-*"))
+    if not files.rename(written.getPath(), hadoop(path)):
+        raise OSError(f"cannot create {path}")
+    files.delete(parts, True)
     return path
-

@@ -3,8 +3,8 @@
 A response holds parallel hourly arrays. Each hour is one position ``i`` of
 ``hourly.time``; the validity of that row and its field values are Column
 expressions of (parsed body, i), shared by the parsers and the run
-statistics. Parsing explodes only the time array and indexes the others, so
-one bad element costs one row and never the whole fetch.
+statistics. Parsing builds one small struct for each valid hour and makes rows of
+those, so one bad element costs one row and never the whole fetch.
 
 The series keeps, for every field, the value of the latest fetch that had
 one, and the version (fetched_at, fetch_id) it came from. Merging is an
@@ -110,19 +110,16 @@ def parse_weather(
     of raw bodies that removing them costs.
     """
     fields = PADDED_FIELDS if padded else FIELDS
-    parsed = F.from_json("body", schemas.WEATHER_BODY)
     source = distinct_fetches(fetches) if distinct else fetches
-    base = source.select(*keep, parsed.alias("p"))
     p = F.col("p")
-    exploded = base.filter(_hourly(p, "time").isNotNull()).select(
-        *keep, "p", F.posexplode(_hourly(p, "time")).alias("i", "t")
-    )
-    i = F.col("i")
-    return exploded.filter(row_valid(p, i, fields, padded)).select(
-        *keep,
-        _utc_ts(F.col("t"), p.getField("utc_offset_seconds")).alias("ts"),
-        *[_field_value(p, SOURCE_OF[f], i, padded).alias(f) for f in fields],
-    )
+
+    def hour(t: Column, i: Column) -> Column:
+        values = [_field_value(p, SOURCE_OF[f], i, padded).alias(f) for f in fields]
+        return F.when(row_valid(p, i, fields, padded), F.struct(_utc_ts(t, p.getField("utc_offset_seconds")).alias("ts"), *values))
+
+    # The hours are built first, so that the rows made from them do not carry the body.
+    hours = F.filter(F.transform(_hourly(p, "time"), hour), lambda h: h.isNotNull())
+    return source.select(*keep, F.from_json("body", schemas.WEATHER_BODY).alias("p")).select(*keep, F.inline(hours))
 
 
 def parse_weather_sparse(fetches: DataFrame) -> DataFrame:
@@ -321,11 +318,25 @@ def threshold_bands(latest: DataFrame, steps: dict = THRESHOLD_STEPS) -> DataFra
 
 
 def dashboard(series: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
-    """All panels per site: seven-day hourly statistics and the latest banded readings."""
-    hourly = hourly_mean(series).filter(
-        (F.col("window_start") >= _ts(as_of - timedelta(days=days))) & (F.col("window_start") < _ts(as_of))
+    """All panels per site: seven-day hourly statistics and the latest banded readings.
+
+    One pass over the series: the hour of a site that holds its latest reading is
+    among the hours that the statistics cover.
+    """
+    start = as_of - timedelta(days=days)
+    hour = F.window("ts", "1 hour")
+    latest = [
+        F.max(F.when((F.col("ts") >= _ts(as_of - timedelta(hours=1))) & (F.col("ts") < _ts(as_of)) & F.col(f).isNotNull(),
+                     F.struct("ts", F.col(f).cast("double").alias("value")))).alias(f"latest_{f}")
+        for f in LATEST_FIELDS
+    ]
+    hourly = (
+        series.where((F.col("ts") >= _ts(start)) & (F.col("ts") < _ts(as_of + timedelta(hours=1))))
+        .groupBy("location", hour.alias("w"))
+        .agg(*[F.avg(f).alias(f) for f in HOURLY_FIELDS], *latest)
     )
-    stats = hourly.groupBy("location").agg(
+    shown = (F.col("w.start") >= _ts(start)) & (F.col("w.start") < _ts(as_of))
+    site = hourly.where(shown).groupBy("location").agg(
         F.avg("temperature_c").alias("temp_mean"),
         F.max("temperature_c").alias("temp_max"),
         F.min("temperature_c").alias("temp_min"),
@@ -334,15 +345,14 @@ def dashboard(series: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
         F.min("humidity_pct").alias("humidity_min"),
         F.avg("wind_speed_kmh").alias("wind_mean"),
         F.max("wind_speed_kmh").alias("wind_max"),
+        *[F.max(f"latest_{f}")["value"].alias(f) for f in LATEST_FIELDS],
     )
-    banded = threshold_bands(latest_reading(series, as_of))
-    latest = banded.groupBy("location").agg(
-        F.max(F.when(F.col("field") == "temperature_c", F.col("value"))).alias("latest_temperature"),
-        F.max(F.when(F.col("field") == "temperature_c", F.col("band"))).alias("temperature_band"),
-        F.max(F.when(F.col("field") == "humidity_pct", F.col("value"))).alias("latest_humidity"),
-        F.max(F.when(F.col("field") == "humidity_pct", F.col("band"))).alias("humidity_band"),
+    bands = {f: band(F.col(f), *THRESHOLD_STEPS[f]) for f in LATEST_FIELDS}
+    return site.select(
+        "location", "temp_mean", "temp_max", "temp_min", "humidity_mean", "humidity_max", "humidity_min", "wind_mean", "wind_max",
+        F.col("temperature_c").alias("latest_temperature"), bands["temperature_c"].alias("temperature_band"),
+        F.col("humidity_pct").alias("latest_humidity"), bands["humidity_pct"].alias("humidity_band"),
     )
-    return stats.join(latest, "location", "left")
 
 
 def forecast_error(parsed: DataFrame) -> DataFrame:

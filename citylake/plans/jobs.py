@@ -42,6 +42,12 @@ def _lake(spark: SparkSession, landed_dir: str) -> LandedLake:
     return LandedLake(spark, landed_dir)
 
 
+def _computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, kept in the checkpoint folder for the several readers of one job."""
+    config.checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def _written(spark: SparkSession, landed_dir: str, name: str, df: DataFrame) -> DataFrame:
     stored = StoredLake(spark, landed_dir)
     stored.write(name, df)
@@ -318,7 +324,7 @@ def business_questions_run(spark: SparkSession, landed_dir: str) -> DataFrame:
     or year as text, and each series is what one chart of the question plots.
     """
     lake = _lake(spark, landed_dir)
-    trip, air = lake.FactTaxiDaily, lake.FactAirQualityDaily
+    trip, air = _computed_once(lake.FactTaxiDaily), _computed_once(lake.FactAirQualityDaily)
 
     def rows(df: DataFrame, question: str, key: str, values: list[str]) -> DataFrame:
         arr = F.array(*[F.struct(F.lit(v).alias("series"), F.col(v).cast("double").alias("value")) for v in values])
@@ -417,7 +423,7 @@ def custom_rule_suite(spark: SparkSession, landed_dir: str, own_rules: Sequence[
 
 def suite_summary(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Per-suite totals of the preset suites."""
-    fact = _lake(spark, landed_dir).FactTaxiDaily
+    fact = _computed_once(_lake(spark, landed_dir).FactTaxiDaily)
     return quality.suite_summary(quality.run_suites(fact, quality.TAXI_SUITES), fact, list(quality.TAXI_SUITES))
 
 

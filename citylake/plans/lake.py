@@ -11,7 +11,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from citylake import config, schemas
 from citylake.operators import clean, ingest, model
@@ -21,14 +20,14 @@ SILVER_TABLES = ("cleaned_taxi_trips", "cleaned_gdp", "cleaned_fx_rates")
 GOLD_TABLES = ("DimDate", "DimFX", "DimGDP", "FactTaxiDaily", "DimZone", "FactAirQualityDaily")
 LAYER_OF = {**{t: config.SILVER for t in SILVER_TABLES}, **{t: config.GOLD for t in GOLD_TABLES}}
 
-# Stored layout of the tables that grow with the trips: partition columns,
-# and the columns whose ranges spread the rows over the write tasks so that
-# each task writes few, large files instead of one small file per partition.
-PARTITIONED = {
-    "FactTaxiDaily": (("date_key",), ("date_key", "pickup_zone_id", "dropoff_zone_id")),
+# Columns that order the stored rows of the tables that grow with the trips. Each
+# file then covers a short range of them, so a filter on a day or month skips
+# the other files, which stay large whatever the number of days.
+ORDERED = {
+    "cleaned_taxi_trips": ("pickup_datetime",),
+    "FactTaxiDaily": ("date_key", "pickup_zone_id", "dropoff_zone_id"),
 }
 COLUMNS = {"FactTaxiDaily": [f.name for f in schemas.FACT_TAXI_DAILY.fields]}
-TYPES = {"FactTaxiDaily": schemas.FACT_TAXI_DAILY}
 
 
 class LandedLake:
@@ -143,16 +142,10 @@ class StoredLake:
         return config.table_path(self.spark, LAYER_OF[name], name, self.landed_dir)
 
     def table(self, name: str) -> DataFrame:
-        df = read_table(self.spark, self.path(name), self.fmt)
-        if name not in TYPES:
-            return df
-        # Partition columns come back last and with inferred types; restore both.
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TYPES[name].fields])
+        return read_table(self.spark, self.path(name), self.fmt)
 
     def write(self, name: str, df: DataFrame) -> int:
         """Replace one table, in its stored layout, and return the rows written."""
-        partition_by: tuple[str, ...] = ()
-        if name in PARTITIONED:
-            partition_by, spread = PARTITIONED[name]
-            df = df.repartitionByRange(*spread)
-        return overwrite_table(df, self.path(name), self.fmt, partition_by=partition_by, name=name)
+        if name in ORDERED:
+            df = df.repartitionByRange(*ORDERED[name]).sortWithinPartitions(*ORDERED[name])
+        return overwrite_table(df, self.path(name), self.fmt, name=name)

@@ -61,7 +61,6 @@ def overwrite_table(
     df: DataFrame,
     path: str,
     fmt: str = DEFAULT_FORMAT,
-    partition_by: Sequence[str] = (),
     name: str = "rows",
 ) -> int:
     """Replace a table's data and schema and return the rows written.
@@ -72,10 +71,7 @@ def overwrite_table(
     """
     obs = Observation(f"write_{name}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(f"{path}/{VERSION}{time.time_ns():020d}-{uuid.uuid4().hex}" if fmt == DEFAULT_FORMAT else path)
+    observed.write.mode("overwrite").format(fmt).save(f"{path}/{VERSION}{time.time_ns():020d}-{uuid.uuid4().hex}" if fmt == DEFAULT_FORMAT else path)
     return int(obs.get["rows"])
 
 

@@ -150,10 +150,20 @@ def test_grid_nearest_equals_embedded_search(spark):
     pts = spark.createDataFrame([(i, 39 + rnd.random() * 4, -76 + rnd.random() * 5) for i in range(300)]
                                 + [(999, None, None)], "id long, latitude double, longitude double")
     embedded = {r.id: r.taxi_zone_id for r in geo.nearest_zone(pts, zones).collect()}
-    grid = {r.id: r.taxi_zone_id for r in geo.nearest_zone(pts, zones, max_embedded=10, grid_deg=0.1).collect()}
+    grid = {r.id: r.taxi_zone_id for r in geo.nearest_zone(pts, zones, max_embedded=10, cube_width=0.001).collect()}
     assert grid == embedded
 
 
+def test_nearest_zone_across_the_date_line_for_short_and_long_lists(spark):
+    few = [(1, "west", "b", 0.0, -179.95, 1), (2, "east", "b", 0.0, 179.5, 2), (3, "pole", "b", 89.9, 10.0, 3)]
+    many = [(100 + i, "far", "b", -60.0 + i % 100 / 100, i / 100, 100 + i) for i in range(6000)]
+    pts = spark.createDataFrame([(1, 0.0, 179.9), (2, 0.0, 179.6), (3, 0.0, -179.9), (4, 89.9, -170.0)],
+                                "id long, latitude double, longitude double")
+    for zones in (few, few + many):
+        found = geo.nearest_zone(pts, _zones(spark, zones)).collect()
+        assert {r.id: r.taxi_zone_id for r in found} == {1: 1, 2: 2, 3: 1, 4: 3}
+
+
 def test_within_radius(spark):
     pts = spark.createDataFrame([(1, 40.7128, -74.0060), (2, 40.95, -74.0060), (3, None, -74.0)],
                                 "id long, latitude double, longitude double")

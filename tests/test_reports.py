@@ -78,6 +78,20 @@ def test_json_export_round_trip(spark, data_root):
     assert exported == direct and len(exported) == 1
 
 
+def test_export_is_one_named_file(spark, fact, tmp_path):
+    path = R.write_report_json(R.flat_report(fact, "2025-10", RUN, "unit"), str(tmp_path), "2025-10", RUN)
+    [file] = [f for f in tmp_path.iterdir() if not f.name.startswith(".")]
+    assert str(file) == path and file.name.startswith(f"taxi_report_2025-10_{RUN:%Y%m%d_%H%M%S}")
+    assert json.loads(file.read_text("utf-8"))["period"] == "2025-10"
+
+
+def test_an_empty_fact_is_an_error_however_it_is_read(spark, fact):
+    report = R.flat_report(fact.limit(0), "2025-10", RUN, "unit")
+    for read in (report.count, report.collect):
+        with pytest.raises(Exception, match="no rows to report"):
+            read()
+
+
 def test_gold_summary_metrics(spark, data_root):
     rows = {r.metric: r.value for r in jobs.gold_summary(spark, os.path.join(data_root, "sf0.001")).collect()}
     assert rows["rows_DimDate"] == 730.0
