@@ -78,15 +78,15 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Expected grade of each document, learned from the rated ones.
 
     Toxic documents have grade 0, others 1, or 2 if rated good. ``selected`` marks
-    documents that are more likely good than not.
+    documents whose expected grade is no lower than that of an ordinary one.
     """
     docs = corpus_table(spark, folder, "documents")
     grade = F.when(F.col("toxic") == 1, 0).otherwise(1 + F.col("quality"))
     rated = corpus_table(spark, folder, "labels").groupBy("doc_id").agg(F.min(grade).alias("grade"))
     model = quality.train_grade_model(docs.join(rated, "doc_id").select("text", "grade"))
     graded = docs.select("doc_id", quality.grade_of(F.col("text"), model).alias("found"))
-    good = F.coalesce(F.element_at("found.at_least", -1), F.lit(0.0))
-    return graded.select("doc_id", "found.expected", F.col("found.at_least").alias("at_least"), (good > 0.5).alias("selected"))
+    selected = F.coalesce(F.col("found.expected") >= 1, F.lit(False))
+    return graded.select("doc_id", "found.expected", F.col("found.at_least").alias("at_least"), selected.alias("selected"))
 
 
 def recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
