@@ -92,6 +92,16 @@ def fit_grades(profiles: np.ndarray, grades: np.ndarray, penalty: float = 1e-4,
     return GradeModel(levels, state[cuts:].astype(np.float32), thresholds)
 
 
+def balanced_sample(rated: DataFrame, by: str, grade_col: str = "grade", per_grade: int = 2000, seed: int = 42) -> DataFrame:
+    """At most about ``per_grade`` rows of each grade, drawn by a hash of column ``by``."""
+    found = {row[0]: row[1] for row in rated.where(F.col(grade_col).isNotNull()).groupBy(grade_col).count().collect()}
+    if not found:
+        return rated.where(F.lit(False))
+    rates = F.create_map(*[F.lit(x) for grade, n in found.items() for x in (grade, min(1.0, per_grade / n))])
+    draw = F.pmod(F.xxhash64(F.lit(seed), by), F.lit(1_000_000)) / 1_000_000
+    return rated.where(draw < rates[F.col(grade_col)])
+
+
 def train_grade_model(
     rated: DataFrame, text_col: str = "text", grade_col: str = "grade", per_grade: int = 2000, seed: int = 42
 ) -> GradeModel:
@@ -102,12 +112,8 @@ def train_grade_model(
     rated text the model has no grades and predicts null.
     """
     rows = rated.select(F.col(text_col).alias("text"), F.col(grade_col).cast("double").alias("grade")).dropna()
-    found = {row["grade"]: row["count"] for row in rows.groupBy("grade").count().collect()}
-    if not found:
-        return GradeModel(np.zeros(0), np.zeros(DIMENSIONS, np.float32), np.zeros(0))
-    rates = F.create_map(*[F.lit(x) for grade, n in found.items() for x in (grade, min(1.0, per_grade / n))])
-    draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_000)) / 1_000_000
-    sample = rows.where(draw < rates[F.col("grade")]).distinct().select("grade", _profiles("text").alias("profile")).toPandas()
+    texts = balanced_sample(rows, "text", per_grade=per_grade, seed=seed).distinct()
+    sample = texts.select("grade", _profiles("text").alias("profile")).toPandas()
     return fit_grades(np.frombuffer(b"".join(sample["profile"]), np.float32).reshape(len(sample), DIMENSIONS), sample["grade"].to_numpy())
 
 

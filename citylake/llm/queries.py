@@ -83,7 +83,9 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
     docs = corpus_table(spark, folder, "documents")
     grade = F.when(F.col("toxic") == 1, 0).otherwise(1 + F.col("quality"))
     rated = corpus_table(spark, folder, "labels").groupBy("doc_id").agg(F.min(grade).alias("grade"))
-    model = quality.train_grade_model(docs.join(rated, "doc_id").select("text", "grade"))
+    # The sample is drawn before the join and bounded, so only its ids travel, not the texts.
+    sample = quality.balanced_sample(rated, "doc_id")
+    model = quality.train_grade_model(docs.join(F.broadcast(sample), "doc_id").select("text", "grade"))
     graded = docs.select("doc_id", quality.grade_of(F.col("text"), model).alias("found"))
     selected = F.coalesce(F.col("found.expected") >= 1, F.lit(False))
     return graded.select("doc_id", "found.expected", F.col("found.at_least").alias("at_least"), selected.alias("selected"))

@@ -3,7 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from citylake.llm.quality import fit_grades, grade_of, train_grade_model
+from citylake.llm.quality import balanced_sample, fit_grades, grade_of, train_grade_model
 
 #: Made-up words that stand more often in texts of a higher grade.
 WORDS = ["bad", "poor", "plain", "fair", "fine", "good", "great"]
@@ -34,3 +34,10 @@ def test_one_grade_and_none(spark, make_docs):
     assert one.predict("anything") == (5.0, [])
     none = train_grade_model(spark.createDataFrame([], "text string, grade int"))
     assert make_docs(["a"]).select(grade_of(F.col("text"), none).alias("g")).first()["g"]["expected"] is None
+
+
+def test_samples_are_bounded_for_each_grade(spark):
+    rated = spark.range(20000).selectExpr("id", "if(id % 100 = 0, 0, if(id % 100 = 1, null, 1)) AS grade")
+    found = {r["grade"]: r["count"] for r in balanced_sample(rated, "id", per_grade=500).groupBy("grade").count().collect()}
+    assert found[0] == 200 and 400 < found[1] < 600 and set(found) == {0, 1}
+    assert balanced_sample(rated.limit(0), "id").count() == 0
