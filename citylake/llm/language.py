@@ -151,5 +151,11 @@ def language_of(text: Column, model: LanguageModel) -> Column:
 
 
 def drop_undetermined(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text is null or has no letter; columns unchanged."""
+    """``docs`` without the rows whose text is null or has no letter; columns unchanged.
+
+    A model that has learned no language answers ``und`` for every text, so the
+    letters alone decide then.
+    """
+    if not model.families:
+        return docs.where(docs[text_col].rlike(r"\p{L}"))
     return docs.where(language_of(docs[text_col], model)["lang"] != UNDETERMINED)
