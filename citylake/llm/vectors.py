@@ -1,8 +1,7 @@
-"""Near-duplicate vectors by a robust-pruned neighbour graph over overlapping shards."""
+"""Near-duplicate vectors by full comparisons within overlapping shards."""
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,12 +16,13 @@ COSINE = 0.98
 #: Vectors for each shard centre, and the most centres, which are all that the driver holds.
 SHARD = 1500
 MAX_CENTRES = 4096
-#: Edges a vector gets in a shard, the nearest ones they are chosen from, and how
-#: much nearer to a chosen neighbour than to the vector a candidate is dropped.
-DEGREE, CANDIDATES, ALPHA = 20, 48, 1.2
-BEAM = 12
+#: How far beyond the border of a shard vectors still belong to it, as shares of the
+#: longest distance of a link. At 1 no link is left out.
+REACHES = (0.25, 0.5, 1.0)
 #: Share of links that a search must find among sampled vectors, and their number.
 RECALL, AUDITED = 0.95, 300
+#: Cosines that a task holds at a time.
+BLOCK = 1 << 22
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -31,121 +31,88 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def pruned_graph(unit: np.ndarray) -> list[np.ndarray]:
-    """Neighbours of each vector: the nearest ones, less those that a chosen one is close to.
+def _sharded(points: DataFrame, total: int, margin: float) -> DataFrame:
+    """Each point in the shard of its nearest centre, its home, and in those whose border is within ``margin``.
 
-    Edges lead both ways, so that no vector is out of reach.
+    The border between two centres is the plane halfway. The number of shards thus
+    follows from the data: a dense group with many centres is whole in each of them.
     """
-    n, single = len(unit), unit.astype(np.float32)
-    near = min(CANDIDATES, n - 1)
-    if not near:
-        return [np.zeros(0, np.int64)] * n
-    chosen: list[np.ndarray] = []
-    for start in range(0, n, 1024):
-        own = np.arange(start, min(start + 1024, n))
-        cosine = single[own] @ single.T
-        cosine[own - start, own] = -2
-        ids = np.argpartition(-cosine, near - 1, axis=1)[:, :near]
-        away = 1 - np.take_along_axis(cosine, ids, axis=1)
-        order = np.argsort(away, axis=1)
-        ids, away = np.take_along_axis(ids, order, axis=1), np.take_along_axis(away, order, axis=1)
-        others, open_, picks = single[ids], np.ones(ids.shape, bool), np.full((len(own), DEGREE), -1)
-        for step in range(DEGREE):
-            first, some = open_.argmax(axis=1), open_.any(axis=1)
-            picks[:, step] = np.where(some, ids[np.arange(len(own)), first], -1)
-            between = 1 - np.einsum("nkd,nd->nk", others, others[np.arange(len(own)), first])
-            open_ &= ALPHA * between > away
-            open_[np.arange(len(own)), first] = False
-        chosen += [row[row >= 0] for row in picks]
-    tails, heads = np.repeat(np.arange(n), [len(row) for row in chosen]), np.concatenate(chosen)
-    tails, heads = np.concatenate([tails, heads]), np.concatenate([heads, tails])
-    order = np.argsort(tails, kind="stable")
-    return np.split(heads[order], np.cumsum(np.bincount(tails, minlength=n))[:-1])
-
-
-def range_search(unit: np.ndarray, edges: list[np.ndarray], start: int, query: int, cosine: float) -> list[int]:
-    """Vectors within ``cosine`` of one, by greedy steps from ``start`` and from itself.
-
-    A dense group may have no edge that leads in from outside; the query's own
-    edges reach it then.
-    The search goes on from the nearest vector seen while that is among the best
-    ``BEAM``, and from every vector within the range or just outside it.
-    """
-    seen, best, found = {start, query}, [], []
-    todo = [(-float(unit[i] @ unit[query]), i) for i in seen]
-    heapq.heapify(todo)
-    while todo:
-        away, at = heapq.heappop(todo)
-        if -away < cosine - 0.05 and len(best) >= BEAM and -away < best[0]:
-            break
-        heapq.heappush(best, -away)
-        if len(best) > BEAM:
-            heapq.heappop(best)
-        if -away >= cosine and at != query:
-            found.append(at)
-        new = [i for i in edges[at].tolist() if i not in seen]
-        if new:
-            seen.update(new)
-            for i, value in zip(new, (unit[new] @ unit[query]).tolist()):
-                heapq.heappush(todo, (-value, i))
-    return found
-
-
-def _sharded(points: DataFrame, total: int, overlap: int) -> DataFrame:
-    """Each point in the shards of its ``overlap`` nearest centres; the nearest is its home."""
     rate = min(1 / SHARD, MAX_CENTRES / max(total, 1))
     draw = F.pmod(F.xxhash64(F.lit("centre"), "node"), F.lit(1_000_000)) / 1_000_000
     sampled = points.where(draw < rate).select("part", "vector").toPandas()
     centres = {part: _unit(rows["vector"]) for part, rows in sampled.groupby("part")}
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        apart = {}
         for batch in batches:
             for part, rows in batch.groupby("part"):
                 if part not in centres:
                     yield rows.assign(shard=0, home=True)
                     continue
-                order = np.argsort(-(_unit(rows["vector"]) @ centres[part].T), axis=1, kind="stable")
-                for rank in range(min(overlap, order.shape[1])):
-                    yield rows.assign(shard=order[:, rank], home=rank == 0)
-
-    return points.mapInPandas(assign, "node long, part long, vector array<float>, shard int, home boolean")
-
-
-def vector_links(points: DataFrame, cosine: float = COSINE, overlap: int = 2) -> DataFrame:
-    """Links ``low, high`` between the points of one part with at least this cosine.
-
-    ``points`` has ``node, part, vector``. Each shard builds a graph of its own; a
-    point's neighbour lists from all its shards are united, and each point is
-    searched for in its home shard, from the medoid. Cosines are in double
-    precision, so no link is below the limit.
+                middle = centres[part]
+                if part not in apart:
+                    apart[part] = np.sqrt(np.maximum(0, 2 - 2 * (middle @ middle.T))).astype(np.float32)
+                for start in range(0, len(rows), 1024):
+                    some = rows.iloc[start : start + 1024]
+                    cosine = _unit(some["vector"]) @ middle.T
+                    home = cosine.argmax(axis=1)
+                    behind = cosine.max(axis=1, keepdims=True) - cosine
+                    row, shard = np.nonzero(behind <= margin * apart[part][home] + 1e-6)
+                    yield some.iloc[row].assign(shard=shard, home=shard == home[row])
+
+    return points.mapInPandas(assign, "node long, part long, vector array<float>, copies long, shard int, home boolean")
+
+
+def compare_shard(shard: pd.DataFrame, cosine: float) -> pd.DataFrame:
+    """Compare the vectors at home in a shard with all of it.
+
+    Returns ``node, others, low`` for each vector with a link: the number of vectors
+    linked to it, copies included (null unless at home), and the smallest node that
+    the links found here lead to. Groups are joined on the way, so no list of pairs arises.
     """
-    members = durable(_sharded(points, points.count(), overlap))
-
-    def build(shard: pd.DataFrame) -> pd.DataFrame:
-        nodes = shard["node"].to_numpy()
-        return pd.DataFrame({"node": nodes, "edges": [nodes[near] for near in pruned_graph(_unit(shard["vector"]))]})
-
-    lists = members.groupBy("part", "shard").applyInPandas(build, "node long, edges array<long>")
-    edges = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("edges"))).alias("edges"))
-
-    def search(shard: pd.DataFrame) -> pd.DataFrame:
-        unit, nodes = _unit(shard["vector"]), shard["node"].to_numpy()
-        place = {node: i for i, node in enumerate(nodes.tolist())}
-        near = [np.array([place[e] for e in own if e in place], np.int64) for own in shard["edges"]]
-        medoid = int((unit @ unit.mean(axis=0)).argmax())
-        pairs = [
-            (nodes[query], nodes[other])
-            for query in np.flatnonzero(shard["home"])
-            for other in range_search(unit, near, medoid, query, cosine)
-        ]
-        return pd.DataFrame(pairs, columns=["low", "high"])
-
-    found = members.join(edges, "node").groupBy("part", "shard").applyInPandas(search, "low long, high long")
-    return found.select(F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high")).distinct()
+    shard = shard.sort_values("node")
+    unit, nodes, copies = _unit(shard["vector"]), shard["node"].to_numpy(), shard["copies"].to_numpy()
+    home = np.flatnonzero(shard["home"])
+    group, others = np.arange(len(nodes)), np.full(len(nodes), -1)
+    step = max(1, BLOCK // len(nodes))
+    for start in range(0, len(home), step):
+        own = home[start : start + step]
+        near = unit[own] @ unit.T >= cosine
+        near[np.arange(len(own)), own] = True
+        for query, row in zip(own, near):
+            linked = np.flatnonzero(row)
+            others[query] = copies[linked].sum() - copies[query]
+            groups = group[linked]
+            if (groups != groups[0]).any():
+                joined = np.zeros(len(nodes), bool)
+                joined[groups] = True
+                group[joined[group]] = groups.min()
+    found = pd.DataFrame({"node": nodes, "others": pd.array(others, "Int64"), "low": nodes[group]})
+    found.loc[others < 0, "others"] = pd.NA
+    return found[(others > 0) | (group != np.arange(len(nodes)))]
+
+
+def vector_links(points: DataFrame, cosine: float = COSINE, reach: float = 1.0) -> DataFrame:
+    """Links between the points of one part with at least this cosine, as ``node, others, low``.
+
+    ``points`` has ``node, part, vector, copies``. See ``compare_shard`` for the
+    columns; a node has one row for each shard that links it. Linked vectors are at
+    most ``sqrt(2 - 2 * cosine)`` apart, so with a ``reach`` of 1 all links of a point
+    lie in its home shard. In many dimensions few links cross a border at a right
+    angle, and a smaller reach finds nearly all. Cosines are in double precision, so
+    no link is below the limit.
+    """
+    members = _sharded(points, points.count(), reach * float(np.sqrt(2 - 2 * cosine)))
+    compare = lambda shard: compare_shard(shard, cosine)
+    return members.groupBy("part", "shard").applyInPandas(compare, "node long, others long, low long")
 
 
 def audited_recall(points: DataFrame, links: DataFrame, cosine: float = COSINE, sample: int = AUDITED) -> float:
-    """Share of the links of sampled points that are in ``links``, against all points."""
+    """Share of the links of sampled points that ``links`` counts, against all points.
+
+    The smaller of two shares: that of all these links, which large groups
+    dominate, and the mean over the points that have any.
+    """
     chosen = points.orderBy(F.xxhash64(F.lit("audit"), "node")).limit(sample).toPandas()
     queries = {part: (rows["node"].to_numpy(), _unit(rows["vector"])) for part, rows in chosen.groupby("part")}
 
@@ -154,13 +121,14 @@ def audited_recall(points: DataFrame, links: DataFrame, cosine: float = COSINE,
             for part, rows in batch.groupby("part"):
                 if part in queries:
                     nodes, unit = queries[part]
-                    q, r = np.nonzero(unit @ _unit(rows["vector"]).T >= cosine)
-                    yield pd.DataFrame({"a": nodes[q], "b": rows["node"].to_numpy()[r]})
+                    near = (unit @ _unit(rows["vector"]).T >= cosine) & (nodes[:, None] != rows["node"].to_numpy())
+                    yield pd.DataFrame({"node": nodes, "there": near @ rows["copies"].to_numpy()})
 
-    true = points.mapInPandas(compare, "a long, b long").where("a != b")
-    true = true.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).distinct()
-    hits = true.join(links.withColumn("hit", F.lit(1)), ["low", "high"], "left").agg(F.count("*"), F.count("hit")).first()
-    return hits[1] / hits[0] if hits[0] else 1.0
+    true = points.mapInPandas(compare, "node long, there long").groupBy("node").agg(F.sum("there").alias("there")).where("there > 0")
+    found = links.where("others is not null").select("node", "others")
+    share = F.coalesce("others", F.lit(0))
+    hits = true.join(found, "node", "left").agg(F.sum(share) / F.sum("there"), F.avg(share / F.col("there"))).first()
+    return 1.0 if hits[0] is None else min(hits)
 
 
 def near_vectors(
@@ -179,7 +147,7 @@ def near_vectors(
     different lengths don't either. Equal vectors are searched for once.
 
     A search that finds too few of the links of sampled vectors is repeated with
-    each vector in more shards.
+    wider shards, the last time so wide that no link is left out.
     """
     vector = F.col(vector_col)
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
@@ -193,17 +161,15 @@ def near_vectors(
         rows.where("same is not null and vec_id is not null").groupBy("part", "vector", "same")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
-    points = groups.select("node", "part", "vector")
-    for overlap in (2, 4, 8):
-        links = durable(vector_links(points, cosine, overlap))
-        if audited_recall(points, links, cosine) >= RECALL:
+    points = groups.select("node", "part", "vector", "copies")
+    for reach in REACHES:
+        links = durable(vector_links(points, cosine, reach))
+        if reach == REACHES[-1] or audited_recall(points, links, cosine) >= RECALL:
             break
-    both = links.select(F.col("low").alias("node"), F.col("high").alias("other")).unionByName(
-        links.select(F.col("high").alias("node"), F.col("low").alias("other"))
-    )
-    counts = both.join(groups.select(F.col("node").alias("other"), "copies"), "other").groupBy("node").agg(F.sum("copies").alias("others"))
+    counts = links.where("others is not null").select("node", "others")
+    components = connected_components(links.select("node", "low"))
     named = (
-        groups.join(counts, "node", "left").join(connected_components(links), "node", "left")
+        groups.join(counts, "node", "left").join(components, "node", "left")
         .select(
             F.col("same").alias("point"),
             (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("links"),

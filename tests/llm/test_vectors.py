@@ -1,5 +1,6 @@
 import numpy as np
 
+from citylake.llm import vectors
 from citylake.llm.vectors import near_vectors
 
 
@@ -45,6 +46,21 @@ def test_links_equal_a_comparison_of_all_vectors(spark):
     assert np.mean([out[i] == want[i] for i in want]) > 0.95
 
 
+def test_a_dense_group_over_many_shards_is_counted_whole(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "SHARD", 50)
+    rng = np.random.default_rng(52)
+    group = rng.normal(size=64) + rng.normal(scale=0.1, size=(3000, 64))
+    unit = group.astype(np.float32).astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    rows = [(i, v, 1, "", "") for i, v in enumerate(group.tolist())]
+    out = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(table(spark, rows)).collect()}
+    found = np.array([out[i][0] for i in range(len(rows))])
+    assert want.mean() > 2000 and (found <= want).all()
+    assert found.sum() >= 0.95 * want.sum()
+    assert {component for _, component in out.values()} == {0}
+
+
 def test_no_rows_and_missing_ids(spark):
     assert near_vectors(table(spark, [])).count() == 0
     rows = [(None, [1.0, 2.0], 1, "", ""), (4, [1.0, 2.0], 1, "", ""), (5, None, None, "", "")]
