@@ -16,16 +16,20 @@ KNOWN = {
 #: Strings that the entropy scan looks at: long enough for one window.
 WINDOW = 20
 CANDIDATE = r"(([A-Za-z0-9+/_=-]{20,}))"
-#: Character classes, narrowest first, and the bits a character that a window of
-#: that class must reach.
-CLASSES = {"^[0-9]+$": 9.0, "^[0-9A-Fa-f]+$": 3.0, "^[0-9A-Za-z]+$": 3.7, "": 3.9}
-#: Candidates that are no secrets: words and identifiers made of letters in one
-#: case or capitalised, number ranges and dates, and placeholders.
+#: Bits a character that a window must reach, by the widest class of character in
+#: it: digits, hexadecimal letters, other letters, separators.
+LIMITS = (9.0, 3.0, 3.7, 3.9)
+#: Strings that are no secrets: words and identifiers made of letters in one case or
+#: capitalised, number ranges and dates.
 ALLOWED = (
     r"^([A-Z]?[a-z]*|[A-Z]+)([_/=+-]+([A-Z]?[a-z]*|[A-Z]+))*$",
     r"^[0-9_/=+-]+$",
-    r"(?i)example|sample|dummy|placeholder|xxxxxx|0123456789|abcdefghij",
 )
+#: Letters and digits between separators that hold a placeholder word.
+PLACEHOLDER = (
+    r"(?<![A-Za-z0-9])(([A-Za-z0-9]*?(?i:example|sample|dummy|placeholder|xxxxxx|0123456789|abcdefghij)[A-Za-z0-9]*))"
+)
+SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string>"
 
 
 def matches(text: Column, pattern: str, least: int, kind: str) -> Column:
@@ -36,7 +40,6 @@ def matches(text: Column, pattern: str, least: int, kind: str) -> Column:
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
     gaps = F.split(text, pattern)
-    span = "struct<start:int,rank:int,end:int,kind:string,value:string>"
     rank = [*KNOWN, "entropy"].index(kind)
 
     def step(state: Column, pair: Column) -> Column:
@@ -50,14 +53,41 @@ def matches(text: Column, pattern: str, least: int, kind: str) -> Column:
             end.alias("at"), F.when(long, F.concat(state["spans"], F.array(new))).otherwise(state["spans"]).alias("spans")
         )
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
     pairs = F.arrays_zip(gaps.alias("gaps"), found.alias("found"))
-    none = F.array().cast(f"array<{span}>")
+    none = F.array().cast(f"array<{SPAN}>")
     return F.when(F.size(found) > 0, F.aggregate(pairs, start, step, lambda state: state["spans"])).otherwise(none)
 
 
-def hot_stretch(value: Column, bits: Column) -> Column:
-    """First and last character of the windows of ``value`` with at least ``bits`` of entropy.
+def rest(candidate: Column, holes: Column) -> Column:
+    """What is left of a candidate without ``holes``, spans by start: the pieces that hold a window."""
+    none = F.array().cast(f"array<{SPAN}>")
+    place = lambda start, end: F.struct(start.alias("start"), end.alias("end"))
+
+    def step(state: Column, hole: Column) -> Column:
+        size = hole["start"] - state["at"]
+        piece = F.struct(
+            state["at"].alias("start"),
+            candidate["rank"].alias("rank"),
+            hole["start"].alias("end"),
+            candidate["kind"].alias("kind"),
+            F.substring(candidate["value"], state["at"] - candidate["start"] + 1, size).alias("value"),
+        )
+        return F.struct(
+            F.greatest(state["at"], hole["end"]).alias("at"),
+            F.when(size >= WINDOW, F.concat(state["pieces"], F.array(piece))).otherwise(state["pieces"]).alias("pieces"),
+        )
+
+    stops = F.concat(F.transform(holes, lambda h: place(h["start"], h["end"])), F.array(place(candidate["end"], candidate["end"])))
+    start = F.struct(candidate["start"].alias("at"), none.alias("pieces"))
+    return F.aggregate(stops, start, step, lambda state: state["pieces"])
+
+
+def hot_stretch(value: Column) -> Column:
+    """First and last character of the windows of ``value`` whose entropy reaches their limit.
+
+    The limit follows from the characters in the window itself, so that a prefix or
+    a separator elsewhere does not raise it.
 
     One pass over the characters keeps the counts of the current window, and
     ``sum``, the total of n log2 n over them: a character that leaves and one that
@@ -74,16 +104,28 @@ def hot_stretch(value: Column, bits: Column) -> Column:
         counts = F.transform(
             state["counts"], lambda n, c: n + F.when(c == enters, 1).otherwise(0) - F.when((c == leaves) & (c > 0), 1).otherwise(0)
         )
+        # Last places of a separator, a letter and a hexadecimal letter.
+        digit, letter = enters.between(48, 57), enters.between(65, 90) | enters.between(97, 122)
+        hexadecimal = enters.between(65, 70) | enters.between(97, 102)
+        other = F.when(~digit & ~letter, i).otherwise(state["other"])
+        wide = F.when(letter & ~hexadecimal, i).otherwise(state["wide"])
+        hexed = F.when(hexadecimal, i).otherwise(state["hexed"])
+        inside = lambda last: last > i - WINDOW
+        bits = F.when(inside(other), LIMITS[3]).when(inside(wide), LIMITS[2]).when(inside(hexed), LIMITS[1]).otherwise(LIMITS[0])
         hot = (i >= WINDOW - 1) & (F.log2(F.lit(float(WINDOW))) - total / WINDOW >= bits)
         return F.struct(
             counts.alias("counts"),
             total.alias("sum"),
             F.when(hot & (state["first"] < 0), i - WINDOW + 1).otherwise(state["first"]).alias("first"),
             F.when(hot, i + 1).otherwise(state["last"]).alias("last"),
+            other.alias("other"),
+            wide.alias("wide"),
+            hexed.alias("hexed"),
         )
 
+    never = [F.lit(-WINDOW).alias(name) for name in ("other", "wide", "hexed")]
     start = F.struct(
-        F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(-1).alias("first"), F.lit(-1).alias("last")
+        F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(-1).alias("first"), F.lit(-1).alias("last"), *never
     )
     places = F.sequence(F.lit(0), F.length(value) - 1)
     return F.aggregate(places, start, step, lambda state: F.struct(state["first"].alias("first"), state["last"].alias("last")))
@@ -94,8 +136,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Returns ``doc_id, known, spans``, one row for each input row: ``known`` holds
     the matches of the known shapes, ``spans`` these and the stretches that only
-    their entropy gives away, by start. Null and empty texts have none. Allowed
-    candidates and those that overlap a known match are not reported again.
+    their entropy gives away, by start. Null and empty texts have none. Known
+    matches and parts with a placeholder word are cut out of a candidate, and the
+    rest is scanned. Allowed strings are not reported.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     shapes = [matches(F.col("text"), pattern, least, kind).alias(kind) for kind, (pattern, least) in KNOWN.items()]
@@ -103,9 +146,10 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         "doc_id", *shapes, matches(F.col("text"), CANDIDATE, WINDOW, "entropy").alias("candidates")
     )
     allowed = lambda value: F.exists(F.array(*map(F.lit, ALLOWED)), lambda pattern: F.regexp(value, pattern))
-    bits = lambda value: F.coalesce(*[F.when(value.rlike(pattern), level) for pattern, level in CLASSES.items()])
-    apart = lambda c: ~F.exists("known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"]))
-    narrowed = lambda c: F.struct(c.alias("of"), hot_stretch(c["value"], bits(c["value"])).alias("hot"))
+    overlapping = lambda c: F.filter("known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"]))
+    shifted = lambda c: lambda m: F.struct((c["start"] + m["start"]).alias("start"), (c["start"] + m["end"]).alias("end"))
+    placeholders = lambda c: F.transform(matches(c["value"], PLACEHOLDER, 1, "entropy"), shifted(c))
+    narrowed = lambda c: F.struct(c.alias("of"), hot_stretch(c["value"]).alias("hot"))
     placed = lambda x: F.struct(
         (x["of"]["start"] + x["hot"]["first"]).alias("start"),
         x["of"]["rank"].alias("rank"),
@@ -115,7 +159,10 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
     return (
         scanned.select("doc_id", "candidates", F.array_sort(F.concat(*KNOWN)).alias("known"))
-        .withColumn("candidates", F.filter("candidates", lambda c: ~allowed(c["value"]) & apart(c)))
-        .withColumn("hot", F.filter(F.transform("candidates", narrowed), lambda x: x["hot"]["first"] >= 0))
+        .withColumn("pieces", F.flatten(F.transform("candidates", lambda c: rest(c, overlapping(c)))))
+        .withColumn("pieces", F.filter("pieces", lambda c: ~allowed(c["value"])))
+        .withColumn("pieces", F.flatten(F.transform("pieces", lambda c: rest(c, placeholders(c)))))
+        .withColumn("pieces", F.filter("pieces", lambda c: ~allowed(c["value"])))
+        .withColumn("hot", F.filter(F.transform("pieces", narrowed), lambda x: x["hot"]["first"] >= 0))
         .select("doc_id", "known", F.array_sort(F.concat("known", F.transform("hot", placed))).alias("spans"))
     )
