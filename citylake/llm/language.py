@@ -110,15 +110,16 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from at most about ``per_language`` labelled texts of each language.
 
-    The sample takes texts by a hash of their content, at a rate that brings each
-    language to that bound, and each text once; only the profiles of these reach the driver. Rows
+    The sample takes texts by a hash of their content, at a rate that brings the
+    different texts of each language to that bound, and each text once; only the profiles of these reach the driver. Rows
     without text, letters or label are left out; with no labelled row the model
     answers ``und``.
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    found = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    texts = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
+    found = {row["lang"]: row["texts"] for row in texts.collect()}
     if not found:
         return LanguageModel([], np.zeros((0, DIMENSIONS + 1)), {})
     rates = F.create_map(*[F.lit(x) for lang, n in found.items() for x in (lang, min(1.0, per_language / n))])

@@ -37,5 +37,11 @@ def test_one_label_and_none(make_docs):
     assert none.predict("anything") == ("und", 0.0)
 
 
+def test_copies_do_not_crowd_out_other_texts(make_docs):
+    for word in ("one text", "another text", "a third text"):
+        docs = make_docs([word] * 5000, langs=["en"] * 5000)
+        assert train_language_model(docs, per_language=10).predict("anything")[0] == "en"
+
+
 def test_profile_of_a_long_text_is_that_of_its_blocks():
     assert abs((letter_profile("ab cd " * 400_000) ** 2).sum() - 1) < 1e-9
