@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citylake.llm import credentials, exact_copies, language, lines, mixing, quality, repeats, simhash, tokens, vectors
+from citylake.llm import credentials, exact_copies, language, licenses, lines, mixing, quality, repeats, simhash, tokens, vectors
 from citylake.llm.common import corpus_table
 
 
@@ -99,3 +99,18 @@ def recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of the corpus embeddings."""
     return vectors.near_vectors(corpus_table(spark, folder, "embeddings"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document names or quotes, and where the named ones stand."""
+    found = licenses.find_licenses(corpus_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.get("places", F.lit(0)).cast("long").alias("first_word"),
+        F.array_max("places").cast("long").alias("last_word"),
+        F.array_join("named", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
