@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citylake.llm import credentials, exact_copies, language, licenses, lines, mixing, quality, repeats, simhash, tokens, vectors
+from citylake.llm import (
+    collocations, credentials, exact_copies, language, licenses, lines, mixing, quality, repeats, simhash, tokens, vectors,
+)
 from citylake.llm.common import corpus_table
 
 
@@ -114,3 +116,8 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         "score",
     )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest word sequences of each language."""
+    return collocations.collocations(corpus_table(spark, folder, "documents"))
