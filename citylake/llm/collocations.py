@@ -21,7 +21,7 @@ DEPTH = 5
 LEAST = 100
 #: Suffixes that a group of prefixes may hold in memory. Groups are filled by hash to
 #: half of it on average, with prefixes of at most a quarter.
-GROUP = 1 << 21
+GROUP = 1 << 20
 #: Bytes of text whose suffixes a task sorts at a time.
 SLICE = 1 << 22
 #: Phrases given for each language.
@@ -53,38 +53,75 @@ def changes(codes: np.ndarray, depth: int) -> np.ndarray:
     return np.append(0, np.flatnonzero(new) + 1)[: len(codes)]
 
 
+def sorted_order(codes: np.ndarray) -> np.ndarray:
+    """The order of rows of small numbers; as many columns as fit are compared at once."""
+    bits = int(codes.max(initial=1)).bit_length()
+    each = 63 // bits
+    keys = []
+    for at in range(0, codes.shape[1], each):
+        key = np.zeros(len(codes), np.int64)
+        for column in codes[:, at : at + each].T:
+            key = key << bits | column
+        keys.append(key)
+    order = np.argsort(keys[0])
+    first = keys[0][order]
+    same = first[1:] == first[:-1]
+    tied = np.flatnonzero(np.append(same, False) | np.append(False, same)[: len(order)]) if len(order) else order
+    order[tied] = order[tied][np.lexsort([key[order[tied]] for key in reversed(keys)])]
+    return order
+
+
 def leaves(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different rows in order, and the total count of each."""
-    order = np.lexsort(codes.T[::-1])
+    order = sorted_order(codes)
     codes, counts = codes[order], counts[order]
     first = changes(codes, codes.shape[1])
     return codes[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def slice_leaves(words: list[bytes], starts: int, depth: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """The different words of a slice, and its suffixes cut at ``depth`` words, as their numbers; 0 ends a piece."""
+def slice_leaves(
+    words: list[bytes], starts: int, depth: int, openings: set[bytes] | None = None
+) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The different words of a slice, and its suffixes cut at ``depth`` words, as their numbers; 0 ends a piece.
+
+    With ``openings``, only suffixes that start with one of these words.
+    """
     known = dict.fromkeys([b".", *words])
     number = {word: i for i, word in enumerate(known)}
     line = np.zeros(len(words) + depth, np.int32)
     line[: len(words)] = np.fromiter(map(number.__getitem__, words), np.int32, len(words))
+    wanted = np.ones(len(known), bool)
+    if openings is not None:
+        wanted[:] = False
+        wanted[[number[word] for word in openings if word in number]] = True
+    wanted[0] = False
     codes = np.lib.stride_tricks.sliding_window_view(line, depth)[:starts]
-    codes = codes[codes[:, 0] > 0]
+    codes = codes[wanted[codes[:, 0]]]
     codes = codes * np.logical_and.accumulate(codes > 0, axis=1)
     return list(known), *leaves(codes, np.ones(len(codes), np.int64))
 
 
-def prefixes(words: list[bytes], codes: np.ndarray, heavy: list[set[bytes]]) -> Iterator[tuple[int, int, int, bytes]]:
-    """The shortest prefixes of sorted suffixes that are not in ``heavy``: length, first and last row, and text."""
+def prefixes(words: list[bytes], codes: np.ndarray, heavy: list[set[bytes]]) -> Iterator[tuple[int, np.ndarray, np.ndarray, list[bytes]]]:
+    """The shortest prefixes of sorted suffixes that are not in ``heavy``: length, first and last rows, and texts."""
     within = np.ones(len(codes), bool)
     for depth in range(1, codes.shape[1] + 1):
         within &= codes[:, depth - 1] > 0
         first = changes(codes, depth)
-        ends = np.append(first[1:], len(codes))
-        for start, end in zip(first[within[first]], ends[within[first]]):
-            prefix = b" ".join([words[code] for code in codes[start, :depth]])
-            if depth > len(heavy) or prefix not in heavy[depth - 1]:
-                yield depth, start, end, prefix
-                within[start:end] = False
+        ends = np.append(first[1:], len(codes))[: len(first)]
+        own = within[first]
+        first, ends = first[own], ends[own]
+        texts = [b" ".join([words[code] for code in row]) for row in codes[first, :depth].tolist()]
+        if depth <= len(heavy):
+            light = np.array([text not in heavy[depth - 1] for text in texts], bool)
+            texts = [text for text, alone in zip(texts, light) if alone]
+        else:
+            light = np.ones(len(first), bool)
+        first, ends = first[light], ends[light]
+        yield depth, first, ends, texts
+        change = np.zeros(len(codes) + 1, np.int8)
+        change[first] += 1
+        change[ends] -= 1
+        within &= change[:-1].cumsum() == 0
 
 
 def heavy_prefixes(docs: DataFrame, most: int) -> tuple[dict[str, int], dict[str, list[dict[bytes, int]]]]:
@@ -102,10 +139,11 @@ def heavy_prefixes(docs: DataFrame, most: int) -> tuple[dict[str, int], dict[str
         def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for lang, words, starts in _slices(batches):
                 if depth == 1 or lang in above:
-                    known, codes, counts = slice_leaves(words, starts, depth)
+                    own = above.get(lang, [])
+                    known, codes, counts = slice_leaves(words, starts, depth, own[0] if own else None)
                     sums = np.append(0, counts.cumsum())
-                    found = [(lang, prefix, sums[end] - sums[start]) for size, start, end, prefix in prefixes(known, codes, above.get(lang, [])) if size == depth]
-                    yield pd.DataFrame(found, columns=["lang", "prefix", "n"])
+                    _, first, ends, texts = list(prefixes(known, codes, own))[-1]
+                    yield pd.DataFrame({"lang": lang, "prefix": texts, "n": sums[ends] - sums[first]})
 
         counted = docs.mapInPandas(count, "lang string, prefix binary, n long").groupBy("lang", "prefix").agg(F.sum("n").alias("n"))
         if depth == 1:
@@ -135,7 +173,7 @@ def packed(table: np.ndarray) -> bytes:
 
 def unpacked(data: bytes, columns: int) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view(np.uint32).reshape(columns, -1).T.astype(np.int64)
+    return np.ascontiguousarray(planes.T).view(np.int32).reshape(columns, -1).T
 
 
 def subtree_phrases(pieces: pd.DataFrame, least: int) -> pd.DataFrame:
@@ -146,11 +184,11 @@ def subtree_phrases(pieces: pd.DataFrame, least: int) -> pd.DataFrame:
     tables = []
     for words, data in zip(vocabularies, pieces["leaves"]):
         table = unpacked(data, DEPTH + 2)
-        table[:, :DEPTH] = np.array([0, *map(number.__getitem__, words)])[table[:, :DEPTH]]
+        table[:, :DEPTH] = np.array([0, *map(number.__getitem__, words)], np.int32)[table[:, :DEPTH]]
         tables.append(table)
     table, known = np.concatenate(tables), list(known)
     # The length of the group's prefix stands behind the words, so equal suffixes agree in it.
-    codes, counts = leaves(table[:, : DEPTH + 1], table[:, DEPTH + 1])
+    codes, counts = leaves(table[:, : DEPTH + 1], table[:, DEPTH + 1].astype(np.int64))
     found = []
     for depth in range(1, DEPTH + 1):
         first = changes(codes, depth)
@@ -180,8 +218,11 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
             known, codes, counts = slice_leaves(words, starts, DEPTH)
             place = np.full(len(codes), -1)
             size = np.zeros(len(codes), np.int64)
-            for depth, start, end, prefix in prefixes(known, codes, above.get(lang, [])):
-                place[start:end], size[start:end] = crc32(prefix) % groups, depth
+            for depth, first, ends, texts in prefixes(known, codes, above.get(lang, [])):
+                dealt = np.array([crc32(text) % groups for text in texts], np.int64)
+                sizes = ends - first
+                rows = np.repeat(ends - sizes.cumsum(), sizes) + np.arange(sizes.sum())
+                place[rows], size[rows] = np.repeat(dealt, sizes), depth
             # Rows without a place are whole heavy prefixes, which are counted already.
             order = np.argsort(place, kind="stable")[np.count_nonzero(place < 0) :]
             table, place = np.column_stack([codes, size, counts])[order], place[order]
