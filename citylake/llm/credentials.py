@@ -19,12 +19,11 @@ CANDIDATE = r"(([A-Za-z0-9+/_=-]{20,}))"
 #: Bits a character that a window must reach, by the widest class of character in
 #: it: digits, hexadecimal letters, other letters, separators.
 LIMITS = (9.0, 3.0, 3.7, 3.9)
-#: Strings that are no secrets: words and identifiers made of letters in one case or
-#: capitalised, number ranges and dates.
-ALLOWED = (
-    r"^([A-Z]?[a-z]*|[A-Z]+)([_/=+-]+([A-Z]?[a-z]*|[A-Z]+))*$",
-    r"^[0-9_/=+-]+$",
-)
+#: Strings that are no secrets: words and identifiers, whose parts between separators
+#: are letters in one case or capitalised, and numbers, ranges and dates.
+SEPARATORS = "[_/=+-]+"
+WORD_PART = "^(?:[A-Z]?[a-z]*|[A-Z]+)$"
+NUMBERS = "^[0-9_/=+-]+$"
 #: Letters and digits between separators that hold a placeholder word.
 PLACEHOLDER = (
     r"(?<![A-Za-z0-9])(([A-Za-z0-9]*?(?i:example|sample|dummy|placeholder|xxxxxx|0123456789|abcdefghij)[A-Za-z0-9]*))"
@@ -89,46 +88,61 @@ def hot_stretch(value: Column) -> Column:
     The limit follows from the characters in the window itself, so that a prefix or
     a separator elsewhere does not raise it.
 
-    One pass over the characters keeps the counts of the current window, and
-    ``sum``, the total of n log2 n over them: a character that leaves and one that
-    enters change one term each. The entropy is log2(WINDOW) - sum / WINDOW.
+    One pass over the characters keeps the current window and ``sum``, the total of
+    n log2 n over its counts: a character that leaves and one that enters change one
+    count each. The entropy is log2(WINDOW) - sum / WINDOW.
     """
-    codes = F.transform(F.split(value, ""), lambda c: F.ascii(c))
     term = lambda n: F.when(n > 1, n * F.log2(n)).otherwise(0.0)
+    count = lambda char, text: F.length(text) - F.length(F.replace(text, char, F.lit("")))
+
+    def step(state: Column, char: Column) -> Column:
+        i, window = state["i"], state["window"]
+        full = F.length(window) == WINDOW
+        left = F.when(full, F.substring(window, 2, WINDOW)).otherwise(window)
+        gone = F.when(full, count(F.substring(window, 1, 1), window)).otherwise(0)
+        had = count(char, left)
+        # Last places of a separator, a letter and a hexadecimal letter.
+        code = F.ascii(char)
+        digit, letter = code.between(48, 57), code.between(65, 90) | code.between(97, 122)
+        hexadecimal = code.between(65, 70) | code.between(97, 102)
+        return F.struct(
+            (i + 1).alias("i"),
+            F.concat(left, char).alias("window"),
+            (state["sum"] - term(gone) + term(gone - 1) - term(had) + term(had + 1)).alias("sum"),
+            F.when(~digit & ~letter, i).otherwise(state["other"]).alias("other"),
+            F.when(letter & ~hexadecimal, i).otherwise(state["wide"]).alias("wide"),
+            F.when(hexadecimal, i).otherwise(state["hexed"]).alias("hexed"),
+            state["first"].alias("first"),
+            state["last"].alias("last"),
+        )
 
-    def step(state: Column, i: Column) -> Column:
-        enters, leaves = F.get(codes, i), F.coalesce(F.when(i >= WINDOW, F.get(codes, i - WINDOW)), F.lit(0))
-        gone = F.when(i >= WINDOW, F.get(state["counts"], leaves)).otherwise(0)
-        had = F.get(state["counts"], enters) - F.when(enters == leaves, 1).otherwise(0)
-        total = state["sum"] - term(gone) + term(gone - 1) - term(had) + term(had + 1)
-        counts = F.transform(
-            state["counts"], lambda n, c: n + F.when(c == enters, 1).otherwise(0) - F.when((c == leaves) & (c > 0), 1).otherwise(0)
+    def judged(state: Column) -> Column:
+        """The state after a step, with its window among the hot ones if it reaches the limit."""
+        end = state["i"]
+        inside = lambda last: last >= end - WINDOW
+        bits = (
+            F.when(inside(state["other"]), LIMITS[3]).when(inside(state["wide"]), LIMITS[2])
+            .when(inside(state["hexed"]), LIMITS[1]).otherwise(LIMITS[0])
         )
-        # Last places of a separator, a letter and a hexadecimal letter.
-        digit, letter = enters.between(48, 57), enters.between(65, 90) | enters.between(97, 122)
-        hexadecimal = enters.between(65, 70) | enters.between(97, 102)
-        other = F.when(~digit & ~letter, i).otherwise(state["other"])
-        wide = F.when(letter & ~hexadecimal, i).otherwise(state["wide"])
-        hexed = F.when(hexadecimal, i).otherwise(state["hexed"])
-        inside = lambda last: last > i - WINDOW
-        bits = F.when(inside(other), LIMITS[3]).when(inside(wide), LIMITS[2]).when(inside(hexed), LIMITS[1]).otherwise(LIMITS[0])
-        hot = (i >= WINDOW - 1) & (F.log2(F.lit(float(WINDOW))) - total / WINDOW >= bits)
+        hot = (end >= WINDOW) & (F.log2(F.lit(float(WINDOW))) - state["sum"] / WINDOW >= bits)
         return F.struct(
-            counts.alias("counts"),
-            total.alias("sum"),
-            F.when(hot & (state["first"] < 0), i - WINDOW + 1).otherwise(state["first"]).alias("first"),
-            F.when(hot, i + 1).otherwise(state["last"]).alias("last"),
-            other.alias("other"),
-            wide.alias("wide"),
-            hexed.alias("hexed"),
+            *[state[name].alias(name) for name in ("i", "window", "sum", "other", "wide", "hexed")],
+            F.when(hot & (state["first"] < 0), end - WINDOW).otherwise(state["first"]).alias("first"),
+            F.when(hot, end).otherwise(state["last"]).alias("last"),
         )
 
-    never = [F.lit(-WINDOW).alias(name) for name in ("other", "wide", "hexed")]
+    never = [F.lit(-WINDOW - 1).alias(name) for name in ("other", "wide", "hexed")]
     start = F.struct(
-        F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(-1).alias("first"), F.lit(-1).alias("last"), *never
+        F.lit(0).alias("i"), F.lit("").alias("window"), F.lit(0.0).alias("sum"), *never, F.lit(-1).alias("first"), F.lit(-1).alias("last")
     )
-    places = F.sequence(F.lit(0), F.length(value) - 1)
-    return F.aggregate(places, start, step, lambda state: F.struct(state["first"].alias("first"), state["last"].alias("last")))
+    # One-element arrays bind the new state, so that it is worked out once.
+    bound = lambda state, char: F.transform(F.array(step(state, char)), judged)[0]
+    return F.aggregate(F.split(value, ""), start, bound, lambda state: F.struct(state["first"].alias("first"), state["last"].alias("last")))
+
+
+def is_allowed(value: Column) -> Column:
+    """Whether a string is made of words or of numbers only."""
+    return F.regexp(value, F.lit(NUMBERS)) | F.forall(F.split(value, SEPARATORS), lambda part: F.regexp(part, F.lit(WORD_PART)))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -145,7 +159,6 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     scanned = docs.select(F.col(id_col).alias("doc_id"), text.alias("text")).select(
         "doc_id", *shapes, matches(F.col("text"), CANDIDATE, WINDOW, "entropy").alias("candidates")
     )
-    allowed = lambda value: F.exists(F.array(*map(F.lit, ALLOWED)), lambda pattern: F.regexp(value, pattern))
     overlapping = lambda c: F.filter("known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"]))
     shifted = lambda c: lambda m: F.struct((c["start"] + m["start"]).alias("start"), (c["start"] + m["end"]).alias("end"))
     placeholders = lambda c: F.transform(matches(c["value"], PLACEHOLDER, 1, "entropy"), shifted(c))
@@ -160,9 +173,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return (
         scanned.select("doc_id", "candidates", F.array_sort(F.concat(*KNOWN)).alias("known"))
         .withColumn("pieces", F.flatten(F.transform("candidates", lambda c: rest(c, overlapping(c)))))
-        .withColumn("pieces", F.filter("pieces", lambda c: ~allowed(c["value"])))
+        .withColumn("pieces", F.filter("pieces", lambda c: ~is_allowed(c["value"])))
         .withColumn("pieces", F.flatten(F.transform("pieces", lambda c: rest(c, placeholders(c)))))
-        .withColumn("pieces", F.filter("pieces", lambda c: ~allowed(c["value"])))
+        .withColumn("pieces", F.filter("pieces", lambda c: ~is_allowed(c["value"])))
         .withColumn("hot", F.filter(F.transform("pieces", narrowed), lambda x: x["hot"]["first"] >= 0))
         .select("doc_id", "known", F.array_sort(F.concat("known", F.transform("hot", placed))).alias("spans"))
     )

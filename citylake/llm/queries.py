@@ -64,7 +64,10 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Bytes that each document loses to passages standing elsewhere, and a digest of the rest."""
+    """Bytes that each document loses to passages standing elsewhere, and the rest with its digest.
+
+    ``kept_text`` is the rest as text; a character cut in two shows as a replacement character.
+    """
     cut = repeats.cut_repeats(corpus_table(spark, folder, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return cut.select(
@@ -73,6 +76,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"),
     )
 
 
