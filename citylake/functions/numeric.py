@@ -25,15 +25,17 @@ def to_units(col: Column | str, scale: int) -> Column:
     return (dec * F.lit(10**scale)).try_cast(T.LongType())
 
 
-def sum_units(col: str, scale: int) -> tuple[Column, Column]:
+def sum_units(col: Column | str, scale: int) -> tuple[Column, Column]:
     """The exact sum of a column in units of 10**-scale, and how many values it has.
 
-    Values below a thousand add up as longs, which holds billions of them in a
-    group; larger ones, which are rare, add up as decimals.
+    Values below a billion units add up as longs, which holds billions of them in a
+    group; larger ones, which are rare, add up as decimals. Values that are not
+    finite or have more than 38 digits do not count.
     """
-    value = F.col(col)
-    small = F.when(F.abs(value) < 1000, to_units(value, scale))
-    large = F.when(F.abs(value) >= 1000, (value.try_cast(T.DecimalType(38, scale)) * F.lit(10**scale)).try_cast(T.DecimalType(38, 0)))
+    value = F.col(col) if isinstance(col, str) else col
+    most = 10 ** (9 - scale)
+    small = F.when(F.abs(value) < most, to_units(value, scale))
+    large = F.when(F.abs(value) >= most, (value.try_cast(T.DecimalType(38, scale)) * F.lit(10**scale)).try_cast(T.DecimalType(38, 0)))
     count = F.count(small) + F.count(large)
     total = F.coalesce(F.sum(small), F.lit(0)).cast(T.DecimalType(38, 0)) + F.coalesce(F.sum(large), F.lit(0))
     return F.when(count > 0, total.cast(T.DecimalType(38, 0))), count
@@ -58,20 +60,14 @@ def round_ratio_half_away(
 ) -> Column:
     """Round (num / 10**from_scale) / den to ``to_scale`` places, halves away from zero.
 
-    Works only with integer arithmetic: with d = 10**(from_scale - to_scale),
-    the rounded magnitude is (2|num| + d*den) div (2*d*den). A null numerator
-    or a zero or null denominator gives null.
+    Works only with whole numbers: with d = 10**(from_scale - to_scale), the
+    rounded magnitude is (2|num| + d*den) over (2*d*den), rounded down. A null
+    numerator or a zero or null denominator gives null.
     """
-    if to_scale > from_scale:
-        raise ValueError("to_scale must not exceed from_scale")
-    d = 10 ** (from_scale - to_scale)
-    den = f"`{den_col}`" if den_col else "1"
-    n = f"`{num_col}`"
-    q = (
-        f"CASE WHEN {n} IS NULL OR {den} IS NULL OR {den} = 0 THEN NULL "
-        f"ELSE sign({n}) * ((2 * abs({n}) + {d} * {den}) div (2 * {d} * {den})) END"
-    )
-    return F.expr(f"CAST({q} AS DOUBLE) / {10**to_scale}")
+    n, unit, missing = _whole(num_col, den_col, from_scale, to_scale)
+    q = _floor_quotient(f"(2 * abs({n}) + {unit})", f"(2 * {unit})")
+    rounded = f"CASE WHEN {missing} THEN NULL WHEN {n} < 0 THEN -{q} ELSE {q} END"
+    return F.expr(f"CAST({rounded} AS DOUBLE) / {10**to_scale}")
 
 
 def round_ratio_half_even(
@@ -79,22 +75,31 @@ def round_ratio_half_even(
 ) -> Column:
     """Round (num / 10**from_scale) / den to ``to_scale`` places, halves to even, as a double.
 
-    Integer arithmetic only: with D = 10**(from_scale - to_scale) * den, the
-    quotient q = floor(num / D) moves up when the remainder is above half of D,
-    or exactly half and q is odd. A null or zero denominator gives null.
+    Whole numbers only: with D = 10**(from_scale - to_scale) * den, the quotient
+    q = floor(num / D) moves up when the remainder is above half of D, or exactly
+    half and q is odd. A null or zero denominator gives null.
     """
-    if to_scale > from_scale:
-        raise ValueError("to_scale must not exceed from_scale")
-    d = 10 ** (from_scale - to_scale)
-    den = f"`{den_col}`" if den_col else "1"
-    n = f"`{num_col}`"
-    big_d = f"({d} * {den})"
-    q = f"(({n} - pmod({n}, {big_d})) div {big_d})"
-    r = f"pmod({n}, {big_d})"
+    n, unit, missing = _whole(num_col, den_col, from_scale, to_scale)
+    q, r = _floor_quotient(n, unit), f"pmod({n}, {unit})"
     rounded = (
-        f"CASE WHEN {n} IS NULL OR {den} IS NULL OR {den} = 0 THEN NULL "
-        f"WHEN 2 * {r} > {big_d} THEN {q} + 1 "
-        f"WHEN 2 * {r} = {big_d} AND pmod({q}, 2) = 1 THEN {q} + 1 "
-        f"ELSE {q} END"
+        f"CASE WHEN {missing} THEN NULL "
+        f"WHEN 2 * {r} > {unit} OR (2 * {r} = {unit} AND pmod({q}, 2) = 1) THEN {q} + 1 ELSE {q} END"
     )
     return F.expr(f"CAST({rounded} AS DOUBLE) / {10**to_scale}")
+
+
+def _whole(num_col: str, den_col: str | None, from_scale: int, to_scale: int) -> tuple[str, str, str]:
+    """SQL for the numerator, the denominator in its units, and whether either is missing.
+
+    Both are decimals, as a ratio in cents can pass the range of longs.
+    """
+    if to_scale > from_scale:
+        raise ValueError("to_scale must not exceed from_scale")
+    n = f"CAST(`{num_col}` AS DECIMAL(38, 0))"
+    den = f"CAST(`{den_col}` AS DECIMAL(20, 0))" if den_col else "CAST(1 AS DECIMAL(20, 0))"
+    return n, f"({10 ** (from_scale - to_scale)} * {den})", f"{n} IS NULL OR {den} IS NULL OR {den} = 0"
+
+
+def _floor_quotient(num: str, den: str) -> str:
+    """SQL for num / den, rounded down; the division itself is exact."""
+    return f"(({num} - pmod({num}, {den})) / {den})"

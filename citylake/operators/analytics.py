@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from citylake.functions.dates import date_key, date_key_text, date_key_to_date, date_key_year
 from citylake.functions.formatting import dollars
-from citylake.functions.numeric import round_ratio_half_away, to_units
+from citylake.functions.numeric import round_ratio_half_away, sum_units
 
 TRIP_FACT = "FactTaxiDaily"
 AIR_FACT = "FactAirQualityDaily"
@@ -27,8 +27,8 @@ def exact_mean(units_col: str, count_col: str, scale: int) -> F.Column:
 
 
 def _mean_agg(col: str, scale: int, name: str) -> list[F.Column]:
-    u = to_units(col, scale)
-    return [F.sum(u).alias(f"{name}__u"), F.count(u).alias(f"{name}__n")]
+    total, count = sum_units(col, scale)
+    return [total.alias(f"{name}__u"), count.alias(f"{name}__n")]
 
 
 def period_profile(facts: dict[str, DataFrame]) -> DataFrame:
@@ -220,7 +220,7 @@ def yearly_mobility(trip_fact: DataFrame) -> DataFrame:
     """Trips and fare revenue per year of the date key; revenue summed exactly in cents."""
     return (
         trip_fact.groupBy(date_key_year("date_key").alias("year"))
-        .agg(F.sum("total_trips").alias("total_trips"), F.sum(to_units("total_fare", 2)).alias("rev_u"))
+        .agg(F.sum("total_trips").alias("total_trips"), sum_units("total_fare", 2)[0].alias("rev_u"))
         .select("year", "total_trips", (F.col("rev_u").cast("double") / 100).alias("total_revenue"))
     )
 
@@ -241,7 +241,7 @@ def key_metrics(yearly: DataFrame, aq_means: DataFrame) -> DataFrame:
     """One row: trips and revenue in millions, mean PM2.5 and mean AQI."""
     totals = yearly.agg(
         (F.sum("total_trips").cast("double") / 1e6).alias("trips_millions"),
-        (F.sum(to_units("total_revenue", 2)).cast("double") / 1e8).alias("revenue_millions"),
+        (sum_units("total_revenue", 2)[0].cast("double") / 1e8).alias("revenue_millions"),
     )
     # Two one-row results side by side: stack them and take each column's value.
     stacked = totals.unionByName(aq_means.select("avg_pm25", "avg_aqi"), allowMissingColumns=True)

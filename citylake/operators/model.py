@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from citylake.functions.aqi import aqi_from_pm25
 from citylake.functions.dates import calendar_parts, date_key
-from citylake.functions.numeric import round_ratio_half_away, round_units_half_away, sum_units, to_units
+from citylake.functions.numeric import round_ratio_half_away, round_units_half_away, sum_units
 from citylake.operators.geo import nearest_zone
 from citylake.operators.ingest import first_station_occurrence
 
@@ -150,9 +150,8 @@ def pivot_pollutants(readings: DataFrame, pollutants: tuple[str, ...] = POLLUTAN
     """
     aggs = []
     for p in pollutants:
-        hit = F.col("parameter") == p
-        aggs.append(F.sum(F.when(hit, to_units("value", 2))).alias(f"{p}_u"))
-        aggs.append(F.count(F.when(hit, to_units("value", 2))).alias(f"{p}_n"))
+        total, count = sum_units(F.when(F.col("parameter") == p, F.col("value")), 2)
+        aggs += [total.alias(f"{p}_u"), count.alias(f"{p}_n")]
     grouped = readings.groupBy("date", "location_id", "taxi_zone_id").agg(*aggs)
     return grouped.select(
         "date",

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citylake.functions.formatting import dollars
-from citylake.functions.numeric import round_ratio_half_away, round_ratio_half_even, to_units
+from citylake.functions.numeric import round_ratio_half_away, round_ratio_half_even, sum_units
 from citylake.operators.analytics import top_n
 
 REPORT_TITLE = "Taxi Data Report - "
@@ -24,14 +24,15 @@ TITLE_PREFIX = "New Report: "
 
 def kpi_summary(trip_fact: DataFrame) -> DataFrame:
     """Trips, revenue, passengers, mean fare and distance, zone counts and the date range."""
+    (revenue, _), (fare, fares), (distance, distances) = (sum_units(c, 2) for c in ("total_fare", "avg_fare", "avg_trip_distance"))
     return trip_fact.agg(
         F.sum("total_trips").alias("total_trips"),
-        F.sum(to_units("total_fare", 2)).alias("rev_u"),
+        revenue.alias("rev_u"),
         F.sum("total_passengers").alias("total_passengers"),
-        F.sum(to_units("avg_fare", 2)).alias("fare_u"),
-        F.count(to_units("avg_fare", 2)).alias("fare_n"),
-        F.sum(to_units("avg_trip_distance", 2)).alias("dist_u"),
-        F.count(to_units("avg_trip_distance", 2)).alias("dist_n"),
+        fare.alias("fare_u"),
+        fares.alias("fare_n"),
+        distance.alias("dist_u"),
+        distances.alias("dist_n"),
         F.count_distinct("pickup_zone_id").alias("pickup_zones"),
         F.count_distinct("dropoff_zone_id").alias("dropoff_zones"),
         F.min("date_key").alias("first_date_key"),
@@ -82,12 +83,12 @@ def flat_report(
     agg = trip_fact.agg(
         F.count(F.lit(1)).alias("row_count"),
         F.sum("total_trips").alias("total_trips"),
-        F.sum(to_units("total_fare", 2)).alias("rev_u"),
+        sum_units("total_fare", 2)[0].alias("rev_u"),
         (F.sum("total_passengers") if "total_passengers" in cols else zero_long).alias("total_passengers"),
-        F.sum(to_units("avg_fare", 2)).alias("fare_u"),
-        F.count(to_units("avg_fare", 2)).alias("fare_n"),
-        (F.sum(to_units("avg_trip_distance", 2)) if "avg_trip_distance" in cols else zero_long).alias("dist_u"),
-        (F.count(to_units("avg_trip_distance", 2)) if "avg_trip_distance" in cols else zero_long).alias("dist_n"),
+        sum_units("avg_fare", 2)[0].alias("fare_u"),
+        sum_units("avg_fare", 2)[1].alias("fare_n"),
+        (sum_units("avg_trip_distance", 2)[0] if "avg_trip_distance" in cols else zero_long).alias("dist_u"),
+        (sum_units("avg_trip_distance", 2)[1] if "avg_trip_distance" in cols else zero_long).alias("dist_n"),
         _top_record(cols).alias("top"),
     )
     revenue = dollars(F.col("rev_u").cast("decimal(38,0)") / 100)
@@ -195,14 +196,14 @@ def gold_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
             measures += [
                 F.struct(F.lit("total_trips").alias("metric"), F.sum("total_trips").cast("double").alias("value")),
                 F.struct(F.lit("total_revenue").alias("metric"),
-                         (F.sum(to_units("total_fare", 2)).cast("double") / 100).alias("value")),
+                         (sum_units("total_fare", 2)[0].cast("double") / 100).alias("value")),
             ]
         if name == "FactAirQualityDaily":
             has = F.col("pm25").isNotNull()
-            pm_u = to_units(F.when(has, F.col("pm25")), 1)
+            pm_total, pm_count = sum_units(F.when(has, F.col("pm25")), 1)
             measures += [
                 F.struct(F.lit("avg_pm25").alias("metric"),
-                         F.try_divide(F.sum(pm_u).cast("double"), F.count(pm_u).cast("double") * 10).alias("value")),
+                         F.try_divide(pm_total.cast("double"), pm_count.cast("double") * 10).alias("value")),
                 F.struct(F.lit("avg_aqi").alias("metric"),
                          F.avg(F.when(has, F.col("aqi").cast("double"))).alias("value")),
             ]

@@ -3,10 +3,11 @@
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from citylake import config
-from citylake.operators import ingest, model, weather
+from citylake.operators import analytics, ingest, model, reports, weather
 from citylake.plans import jobs, refresh
 from citylake.sources import overwrite_table, read_table, scan_first_available
 
@@ -50,6 +51,21 @@ def test_huge_values_count_in_the_trip_fact(spark):
     assert (row["total_fare"], row["avg_fare"], row["total_tips"]) == (5010.25, 2505.13, 0.1)
 
 
+def test_values_of_any_size_count_in_reports(spark):
+    when = datetime(2025, 10, 1, 8)
+    trips = [(when, 1, 2, 1, 1.0, 10.0, 0.0), (when, 3, 2, 1, 1.0, 1e17, 0.0), (when, 4, 2, 1, 1.0, 20.0, 0.0)]
+    names = "pickup_datetime timestamp, pickup_location_id int, dropoff_location_id int, passenger_count int, trip_distance double, fare_amount double, tip_amount double"
+    fact = model.fact_taxi_daily(spark.createDataFrame(trips, names))
+    summary = reports.kpi_summary(fact).first()
+    near = lambda value: pytest.approx(value, rel=1e-15)
+    assert (summary["total_revenue"], summary["avg_fare"], summary["avg_distance"]) == (near(1e17 + 30), near((1e17 + 30) / 3), 1.0)
+    assert analytics.yearly_mobility(fact).first()["total_revenue"] == near(1e17 + 30)
+    assert {r["pickup_zone_id"]: r["avg_fare"] for r in analytics.fare_by_zone(fact).collect()} == {1: 10.0, 3: 1e17, 4: 20.0}
+    assert analytics.daily_fare_complete_days(fact, min_trips=2).first()["avg_fare_usd"] == near((1e17 + 30) / 3)
+    readings = spark.createDataFrame([("2025-10-01", 1, 2, "no2", 1e17), ("2025-10-01", 1, 2, "no2", 3e17)], "date string, location_id long, taxi_zone_id int, parameter string, value double")
+    assert model.pivot_pollutants(readings).first()["no2"] == 2e17
+
+
 def test_only_arrays_hold_gdp_records_and_only_numbers_are_readings(spark):
     body = '[{"page": 1}, {"country": {"id": "US"}, "date": "2020", "value": 1}]'
     payload = spark.createDataFrame([(1, datetime(2025, 1, 1), body)], "payload_id long, landed_at timestamp, body string")
