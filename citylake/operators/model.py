@@ -118,7 +118,12 @@ def dim_zone(sensor_rows: DataFrame, centroids: DataFrame) -> DataFrame:
         .agg(F.min_by(F.struct("location_name", "latitude", "longitude"), order).alias("f"))
         .select("location_id", "f.location_name", "f.latitude", "f.longitude")
     )
-    zoned = nearest_zone(firsts, centroids)
+    return zoned_stations(firsts, centroids)
+
+
+def zoned_stations(stations: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Rows of the station dimension for stations with their name and coordinates."""
+    zoned = nearest_zone(stations, centroids)
     return zoned.select(
         F.col("location_id").alias("zone_key"),
         F.col("location_id").alias("zone_id"),
