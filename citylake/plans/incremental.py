@@ -10,6 +10,7 @@ where a reading, its sensor or its station has changed.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,18 +92,27 @@ class IncrementalLake:
         done = self.part_table("deliveries")
         if delivery in done.version().deliveries:
             return
-        if self.table("DimDate") is None:
-            self._write("DimDate", model.dim_date(self.spark, *self.calendar_years))
-        self._trips(delivery, landed["taxi_trips"])
-        self._rates(landed["fx_rate_files"])
-        self._gdp(landed["gdp_payloads"])
-        self._air_quality(landed)
+        # These don't depend on each other, so their jobs share the cluster.
+        with ThreadPoolExecutor(5) as pool:
+            steps = [
+                pool.submit(self._air_quality, landed),
+                pool.submit(self._trips, delivery, landed["taxi_trips"]),
+                pool.submit(self._rates, landed["fx_rate_files"]),
+                pool.submit(self._gdp, landed["gdp_payloads"]),
+                pool.submit(self._calendar),
+            ]
+            for step in steps:
+                step.result()
         done.append(done.stage(self.spark.createDataFrame([(delivery,)], "delivery string")), delivery)
 
     def _write(self, name: str, df: DataFrame, labels: list[str] | None = None, order: tuple[str, ...] = ()) -> None:
         table = self.part_table(name)
         table.replace(table.stage(df, order), labels)
 
+    def _calendar(self) -> None:
+        if self.table("DimDate") is None:
+            self._write("DimDate", model.dim_date(self.spark, *self.calendar_years))
+
     def _trips(self, delivery: str, raw: DataFrame) -> None:
         trips, new = self.part_table("cleaned_taxi_trips"), clean.clean_trips(raw)
         trips.append(trips.stage(new, ["pickup_datetime"]), delivery)
@@ -124,50 +134,57 @@ class IncrementalLake:
 
     def _air_quality(self, landed: Mapping[str, DataFrame]) -> None:
         order = ["landed_at", "page", "location_index", "sensor_index"]
+        place = ["location_id", "location_name", "latitude", "longitude"]
         rows = ingest.station_sensor_rows(landed["aq_locations"], distinct=False)
-        stations_before, sensors_before, zones_before = map(self.table, ("stations", "sensors", "DimZone"))
-        self._write("stations", merged(stations_before, rows.select("location_id", "location_name", "latitude", "longitude", *order), ["location_id"], order, latest=False))
-        wanted = rows.where(F.lower("parameter").isin(*ingest.TARGET_PARAMETERS)).select("sensor_id", "location_id", "parameter", *order)
-        self._write("sensors", merged(sensors_before, wanted, ["sensor_id"], order, latest=False))
+        self._write("stations", merged(self.table("stations"), rows.select(*place, *order), ["location_id"], order, latest=False))
         self._write("taxi_zones", merged(self.table("taxi_zones"), landed["taxi_zones"], ["zone_id"], ["list_position"], latest=False))
-        if self.table("stations").isEmpty():
+        stations = self.table("stations").select(*place)
+        if stations.isEmpty():
             return
 
         # New centroids can move every station to another zone; otherwise only changed stations are placed.
-        stations = self.table("stations")
-        known = None if zones_before is None or not landed["taxi_zones"].isEmpty() else zones_before
-        moved = changed_rows(None if known is None else stations_before, stations)
-        placed = model.zoned_stations(moved.select("location_id", "location_name", "latitude", "longitude"), self.table("taxi_zones"))
-        if known is not None:
-            placed = placed.unionByName(known.join(moved.select(F.col("location_id").alias("zone_id")), "zone_id", "left_anti"))
-        self._write("DimZone", placed)
+        zones, known = self.part_table("DimZone"), self.table("DimZone")
+        placed = None if known is None or not landed["taxi_zones"].isEmpty() else known.toDF("zone_key", "location_id", "location_name", *known.columns[3:])
+        moved = changed_rows(None if placed is None else placed.select(*place), stations)
+        new_zones = model.zoned_stations(moved, self.table("taxi_zones"))
+        if placed is not None:
+            new_zones = new_zones.unionByName(known.join(moved.select(F.col("location_id").alias("zone_id")), "zone_id", "left_anti"))
+        staged_zones = zones.stage(new_zones)
+
+        sensors = self.part_table("sensors")
+        wanted = rows.where(F.lower("parameter").isin(*ingest.TARGET_PARAMETERS)).select("sensor_id", "location_id", "parameter", *order)
+        staged_sensors = sensors.stage(merged(sensors.read(), wanted, ["sensor_id"], order, latest=False))
 
         candidates = ingest.sensor_day_candidates(landed["aq_sensor_days"])
         new_days = [row[0] for row in candidates.select("day").distinct().collect()]
-        readings = self.part_table("sensor_days")
-        known_days = readings.read(labels=new_days)
+        known_days = self.part_table("sensor_days").read(labels=new_days)
         self._write("sensor_days", merged(known_days, candidates, ["sensor_id", "day"], ["fetched_at", "fetch_id"]), new_days, ("sensor_id",))
-        self._air_quality_days({*new_days, *self._days_of_changed_sensors(sensors_before, zones_before)})
-
-    def _days_of_changed_sensors(self, sensors_before: DataFrame | None, zones_before: DataFrame | None) -> list[str]:
-        """Days with a reading of a sensor whose station, pollutant or taxi zone is another than before."""
-        columns = ["sensor_id", "location_id", "parameter"]
-        sensors = self.table("sensors").select(*columns)
-        changed = changed_rows(None if sensors_before is None else sensors_before.select(*columns), sensors)
-        zone = [F.col("zone_id").alias("location_id"), "taxi_zone_id"]
-        moved = changed_rows(None if zones_before is None else zones_before.select(*zone), self.table("DimZone").select(*zone))
-        affected = changed.select("sensor_id").union(sensors.join(moved, "location_id", "left_semi").select("sensor_id"))
-        return [row[0] for row in self.table("sensor_days").join(affected, "sensor_id", "left_semi").select("day").distinct().collect()]
-
-    def _air_quality_days(self, days: set[str]) -> None:
-        parameter = ingest.normalise_parameter(F.col("parameter")).alias("parameter")
-        sensors = self.table("sensors").select("sensor_id", "location_id", parameter)
-        readings = ingest.enrich_readings(self.part_table("sensor_days").read(labels=days), sensors, self.table("DimZone"))
+
+        # Sensors and stations are published after the days that follow from them, so
+        # that an interrupted delivery finds the same changes when it is applied again.
+        assigned = assigned_sensors(sensors.staged_rows(staged_sensors), zones.staged_rows(staged_zones))
+        before = None if known is None or sensors.read() is None else assigned_sensors(sensors.read(), known)
+        changed = changed_rows(before, assigned).select("sensor_id")
+        moved_days = self.table("sensor_days").join(changed, "sensor_id", "left_semi").select("day").distinct()
+        self._air_quality_days({*new_days, *[row[0] for row in moved_days.collect()]}, assigned)
+        zones.replace(staged_zones)
+        sensors.replace(staged_sensors)
+
+    def _air_quality_days(self, days: set[str], assigned: DataFrame) -> None:
+        """Build the days again from their readings."""
+        readings = self.part_table("sensor_days").read(labels=days).join(assigned, "sensor_id").withColumnRenamed("day", "date")
         recent = ingest.lookback(readings, self.readings_as_of, self.readings_days)
         fact = model.fact_air_quality_daily(model.pivot_pollutants(recent))
         self._write("FactAirQualityDaily", fact, [day.replace("-", "") for day in days], ("location_id",))
 
 
+def assigned_sensors(sensors: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each sensor with its pollutant, its station and the station's taxi zone."""
+    parameter = ingest.normalise_parameter(F.col("parameter")).alias("parameter")
+    zone = zones.select(F.col("zone_id").alias("location_id"), "taxi_zone_id")
+    return sensors.select("sensor_id", "location_id", parameter).join(zone, "location_id", "left").select("sensor_id", "location_id", "parameter", "taxi_zone_id")
+
+
 def gold_changes(lake: IncrementalLake, before: Mapping[str, Version]) -> DataFrame:
     """What became of each Gold table since the versions ``before``: row counts, and keys added, removed and changed.
 

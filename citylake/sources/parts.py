@@ -98,12 +98,20 @@ class PartTable:
         """Write rows as new parts, each sorted by ``order``, without showing them to readers."""
         folder = f"{self.path}/parts-{uuid.uuid4().hex}"
         label = F.coalesce(F.col(self.key).cast("string"), F.lit("none")) if self.key else F.lit("all")
-        df.withColumn(PART, label).repartitionByRange(PART, *order).sortWithinPartitions(PART, *order).write.partitionBy(PART).parquet(folder)
+        rows = df.withColumn(PART, label)
+        if self.key or order:
+            # By range, so that each task writes few parts and a common one is spread.
+            rows = rows.repartitionByRange(PART, *order).sortWithinPartitions(PART, *order)
+        rows.write.partitionBy(PART).parquet(folder)
         _written.add(folder)
         # The parts' values stand in the folder names, so counting reads no column.
         found = self.spark.read.schema(f"{PART} string").parquet(folder)
-        rows = {row[PART]: row["count"] for row in found.groupBy(PART).count().collect()}
-        return Staged(df.schema.json(), {label: (f"{folder}/{PART}={label}", count) for label, count in rows.items()})
+        counts = {row[PART]: row["count"] for row in found.groupBy(PART).count().collect()}
+        return Staged(df.schema.json(), {label: (f"{folder}/{PART}={label}", count) for label, count in counts.items()})
+
+    def staged_rows(self, staged: Staged) -> DataFrame:
+        """The rows of parts that aren't committed yet."""
+        return self.read(Version(1, staged.schema, staged.parts))
 
     def commit(self, change: Callable[[Version], Version]) -> Version:
         """Publish what ``change`` makes of the latest version; repeated on it if another writer was first."""
