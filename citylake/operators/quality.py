@@ -527,10 +527,11 @@ def _rule_measures(df: DataFrame, rule: Rule, tag: str) -> tuple[list[Column], b
     return out, True
 
 
-def run_suites(df: DataFrame, suites: Mapping[str, Sequence[Rule]]) -> DataFrame:
+def run_suites(df: DataFrame, suites: Mapping[str, Sequence[Rule]], by: Sequence[str] = ()) -> DataFrame:
     """Run ordered rule lists on one table in a single aggregate; one row per suite and rule.
 
-    A missing column or an unknown kind fails that rule alone, with null counts.
+    With ``by``, the rules judge the rows of each group by themselves. A missing
+    column or an unknown kind fails that rule alone, with null counts.
     """
     measures: list[Column] = [F.count(F.lit(1)).alias("__n")]
     rows: list[Column] = []
@@ -567,7 +568,7 @@ def run_suites(df: DataFrame, suites: Mapping[str, Sequence[Rule]]) -> DataFrame
             ))
     if not rows:
         return df.sparkSession.createDataFrame([], SUITE_RESULT)
-    return df.agg(*measures).select(F.inline(F.array(*rows)))
+    return df.groupBy(*by).agg(*measures).select(*by, F.inline(F.array(*rows)))
 
 
 def run_expectation_suite(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:

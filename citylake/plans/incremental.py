@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from citylake import config
 from citylake.functions.dates import date_key
+from citylake.functions.numeric import sum_units
 from citylake.operators import clean, ingest, model
+from citylake.operators.analytics import exact_mean
 from citylake.sources.parts import PartTable, Version, key_changes
 
 #: The Gold tables that deliveries change: columns that tell their rows apart, and numbers that are given anew.
@@ -27,7 +29,7 @@ GOLD_KEYS = {
     "DimGDP": (["country_code", "year"], ["gdp_key"]),
     "DimZone": (["zone_id"], []),
     "FactTaxiDaily": (["date_key", "pickup_zone_id", "dropoff_zone_id"], []),
-    "FactAirQualityDaily": (["date_key", "location_id", "taxi_zone_id"], []),
+    "FactAirQualityDaily": (["date_key", "location_id"], []),
 }
 #: Columns that name the parts of the tables that grow.
 PARTED = {"FactTaxiDaily": "date_key", "FactAirQualityDaily": "date_key", "sensor_days": "day"}
@@ -86,7 +88,8 @@ class IncrementalLake:
     def apply(self, delivery: str, landed: Mapping[str, DataFrame]) -> None:
         """Bring all tables up to date with a delivery; one already applied changes nothing.
 
-        ``delivery`` is its name. A delivery that was interrupted can be applied again:
+        ``delivery`` is its name; tables that it doesn't bring stay as they are, where
+        stations, their zones and their readings come together. A delivery that was interrupted can be applied again:
         steps that are done give the same result, and trips are added only once.
         """
         done = self.part_table("deliveries")
@@ -94,14 +97,13 @@ class IncrementalLake:
             return
         # These don't depend on each other, so their jobs share the cluster.
         with ThreadPoolExecutor(5) as pool:
-            steps = [
-                pool.submit(self._air_quality, landed),
-                pool.submit(self._trips, delivery, landed["taxi_trips"]),
-                pool.submit(self._rates, landed["fx_rate_files"]),
-                pool.submit(self._gdp, landed["gdp_payloads"]),
-                pool.submit(self._calendar),
-            ]
-            for step in steps:
+            steps = {
+                "aq_sensor_days": lambda: self._air_quality(landed),
+                "taxi_trips": lambda: self._trips(delivery, landed["taxi_trips"]),
+                "fx_rate_files": lambda: self._rates(landed["fx_rate_files"]),
+                "gdp_payloads": lambda: self._gdp(landed["gdp_payloads"]),
+            }
+            for step in [pool.submit(self._calendar), *[pool.submit(step) for name, step in steps.items() if name in landed]]:
                 step.result()
         done.append(done.stage(self.spark.createDataFrame([(delivery,)], "delivery string")), delivery)
 
@@ -205,6 +207,26 @@ def gold_changes(lake: IncrementalLake, before: Mapping[str, Version]) -> DataFr
     return found
 
 
+def air_quality_versions(lake: IncrementalLake, runs: Mapping[int, date]) -> DataFrame:
+    """What the air-quality fact held after each run, read back from its kept versions.
+
+    ``runs`` names the run that left each version. ``revised_rows`` counts station-days
+    that the version before holds with another pollutant value or AQI.
+    """
+    table, before, found = lake.part_table("FactAirQualityDaily"), Version(), None
+    for order, (number, run_date) in enumerate(sorted(runs.items()), 1):
+        version = table.version(number)
+        total, count = sum_units("pm25", 1)
+        means = table.read(version).agg(total.alias("pm_u"), count.alias("pm_n")).select(exact_mean("pm_u", "pm_n", 1).alias("avg_pm25"))
+        differ = {label for label in {*before.parts, *version.parts} if before.parts.get(label) != version.parts.get(label)}
+        changes = key_changes(table.read(before, differ), table.read(version, differ), ["date_key", "location_id"], ["taxi_zone_id"])
+        row = means.join(changes.select(F.col("changed").alias("revised_rows"))).select(
+            F.lit(order).alias("version"), F.lit(run_date).alias("run_date"), F.lit(version.rows).cast("long").alias("fact_rows"), "avg_pm25", "revised_rows"
+        )
+        found, before = row if found is None else found.unionByName(row), version
+    return found
+
+
 def lake_at(spark: SparkSession, landed_dir: str, name: str) -> IncrementalLake:
     """A lake of its own, called ``name``, beside the other tables made from ``landed_dir``."""
     return IncrementalLake(spark, f"{config.lake_root(spark, landed_dir)}/{name}")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from citylake import config
 from citylake.operators import analytics as A
-from citylake.operators import geo, ingest, model, quality, reports, weather
+from citylake.operators import geo, ingest, model, quality, relations, reports, weather
 from citylake.plans import refresh
 from citylake.plans.lake import COLUMNS, LandedLake, StoredLake
 from citylake.sources import read_landed, scan_first_available
@@ -557,6 +557,26 @@ def weather_forecast_error(spark: SparkSession, landed_dir: str) -> DataFrame:
     return weather.forecast_error(weather.parse_weather(_fetches(spark, landed_dir), keep=("fetch_id", "location", "fetched_at")))
 
 
+# --- Demand beside air quality, weather and exchange rates -----------------------
+
+
+def traffic_pm25_correlation(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Correlation of daily trips and PM2.5 for the city and each zone."""
+    lake = _lake(spark, landed_dir)
+    return relations.traffic_pm25_correlation(lake.FactTaxiDaily, lake.FactAirQualityDaily)
+
+
+def demand_vs_weather(spark: SparkSession, landed_dir: str, location: str = WEATHER_SITE) -> DataFrame:
+    """Trips of each hour beside one site's weather."""
+    return relations.demand_vs_weather(_lake(spark, landed_dir).cleaned_taxi_trips, weather_series(spark, landed_dir), location)
+
+
+def net_revenue_eur(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Daily revenue after refunds, in dollars and euros."""
+    lake = _lake(spark, landed_dir)
+    return relations.net_revenue_eur(lake.landed("taxi_trips"), lake.DimFX)
+
+
 # --- SQL over Gold --------------------------------------------------------------
 
 MONTHLY_BOROUGHS = """
