@@ -39,7 +39,9 @@ def traffic_pm25_correlation(trip_fact: DataFrame, air_fact: DataFrame) -> DataF
         F.explode(F.array(F.lit("all"), F.when(F.weekday(date_key_to_date("date_key")) < 5, "weekday").otherwise("weekend"))).alias("day_type"),
     )
     varied = (F.min("trips") < F.max("trips")) & (F.min("pm25") < F.max("pm25"))
-    within = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("trips", "pm25")))
+    # Not F.corr, which divides by zero where a figure never changes.
+    pearson = F.try_divide(F.covar_pop("trips", "pm25"), F.stddev_pop("trips") * F.stddev_pop("pm25"))
+    within = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
     return days.groupBy("zone", "day_type").agg(
         F.count("*").alias("days"),
         F.avg("trips").alias("avg_trips"),

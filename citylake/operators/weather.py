@@ -156,8 +156,11 @@ def ingest_run_stats(fetches: DataFrame) -> DataFrame:
     )
 
 
-def weather_points(parsed: DataFrame, measurement: str, city: str, source: str) -> DataFrame:
-    """One tagged point per parsed row and present field, the time truncated to the second."""
+def weather_points(parsed: DataFrame, measurement: str, city: str, source: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One tagged point per parsed row and present field, the time truncated to the second.
+
+    ``keep`` names further columns of ``parsed`` to carry along.
+    """
     unpivoted = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in FIELDS])
     return (
         parsed.select(
@@ -166,6 +169,7 @@ def weather_points(parsed: DataFrame, measurement: str, city: str, source: str)
             F.lit(source).alias("source"),
             "location",
             "fetch_id",
+            *keep,
             F.date_trunc("second", "ts").alias("ts"),
             F.inline(unpivoted),
         )

@@ -20,6 +20,7 @@ from citylake.operators import geo, ingest, model, quality, relations, reports,
 from citylake.plans import refresh
 from citylake.plans.lake import COLUMNS, LandedLake, StoredLake
 from citylake.sources import read_landed, scan_first_available
+from citylake.sources.parts import PartTable
 
 # Report parameters used when a job is run without its own.
 REPORT_PERIOD = "2025-10"
@@ -528,6 +529,14 @@ def weather_upsert(spark: SparkSession, landed_dir: str) -> DataFrame:
     return read_series(spark, series_dir)
 
 
+def weather_points_hourly_upsert(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Merge every landed fetch into the long hourly series, one point for each hour and field, and return it."""
+    from citylake.streaming.weather_store import upsert_points
+
+    table = PartTable(spark, config.table_path(spark, config.GOLD, "nyc_weather_points", landed_dir), "day")
+    return upsert_points(table, _fetches(spark, landed_dir), *WEATHER_POINT_TAGS)
+
+
 def weather_range(spark: SparkSession, landed_dir: str) -> DataFrame:
     return weather.series_range(weather_series(spark, landed_dir), WEATHER_SITE, "temperature_c", WEATHER_AS_OF)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,8 +47,11 @@ def publish_days(fact: DataFrame, published: PartTable, rejected: PartTable, rul
     return spark.createDataFrame(report, REPORT)
 
 
-def checked_fact_publication(spark: SparkSession, landed_dir: str, suite: str = "service") -> DataFrame:
-    """Publish every day of the landed trips that passes a preset suite, and report on all days."""
-    root = f"{config.lake_root(spark, landed_dir)}/published"
+def checked_fact_publication(spark: SparkSession, landed_dir: str, suite: str = "service", name: str | None = None) -> DataFrame:
+    """Publish every day of the landed trips that passes a preset suite, and report on all days.
+
+    ``name`` names the published tables to go on with; without one they are new.
+    """
+    root = f"{config.lake_root(spark, landed_dir)}/published/{name or uuid.uuid4().hex}"
     tables = [PartTable(spark, f"{root}/{name}", DAY) for name in ("FactTaxiDaily", "FactTaxiDaily_rejected")]
     return publish_days(LandedLake(spark, landed_dir).FactTaxiDaily, *tables, TAXI_SUITES[suite])

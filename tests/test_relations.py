@@ -15,13 +15,17 @@ from citylake.sources.parts import PartTable
 def test_traffic_and_pm25(spark):
     # 3 and 6 to 8 October 2025 are a Friday and Monday to Wednesday; the 4th is a Saturday.
     trips = [(20251003, 1, 10), (20251003, 2, 10), (20251006, 1, 40), (20251007, 1, 60), (20251004, 1, 5), (20251008, None, 7), (20251009, 1, 1)]
+    # Zone 5 has as many trips every day.
+    trips += [(day, 5, 0) for day in (20251003, 20251006, 20251007)]
     air = [(20251003, 1, "1.0"), (20251003, 9, "3.0"), (20251006, 1, "4.0"), (20251007, 1, "6.0"), (20251004, None, "9.0"), (20251008, 1, None)]
+    air += [(20251003, 5, "2.0"), (20251006, 5, "4.0"), (20251007, 5, "6.0")]
     facts = (
         spark.createDataFrame(trips, "date_key int, pickup_zone_id int, total_trips long"),
         spark.createDataFrame([(*row[:2], row[2] and Decimal(row[2])) for row in air], "date_key int, taxi_zone_id int, pm25 decimal(5,1)"),
     )
     found = {(r["zone"], r["day_type"]): tuple(r)[2:] for r in traffic_pm25_correlation(*facts).collect()}
-    assert set(found) == {("city", "all"), ("city", "weekday"), ("city", "weekend"), ("1", "all"), ("1", "weekday")}
+    assert set(found) == {("city", "all"), ("city", "weekday"), ("city", "weekend"), *((z, d) for z in "15" for d in ("all", "weekday"))}
+    assert found["5", "all"] == (3, 0.0, 4.0, None)
     # City on weekdays: (20, 2), (40, 4) and (60, 6).
     assert found["city", "weekday"] == (3, 40.0, 4.0, pytest.approx(1.0))
     assert found["city", "all"][:3] == (4, 31.25, 5.25)
