@@ -16,40 +16,37 @@ def bare_text(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), SPACE + "+", "")
 
 
-def text_digest(text: Column) -> Column:
-    """Lowercase hex SHA-256 of the normalised text."""
-    return F.sha2(bare_text(text), 256)
+def text_levels(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """What the levels compare of each text: ``id, chars, length, prefix, text_sha256``.
+
+    One scan reads the texts; everything after it works on these short rows.
+    """
+    text = F.col(text_col)
+    return durable(
+        docs.select(F.col(id_col).alias("id"), F.length(text).alias("chars"), bare_text(text).alias("bare")).select(
+            "id", "chars", F.length("bare").alias("length"),
+            F.xxhash64(F.substring("bare", 1, PREFIX_CHARS)).alias("prefix"), F.sha2("bare", 256).alias("text_sha256"),
+        )
+    )
 
 
-def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row for each text that two or more rows share, white space aside.
+def copy_groups(levels: DataFrame) -> DataFrame:
+    """One row for each text that two or more rows of ``text_levels`` share, white space aside.
 
     Returns ``text_sha256, keep_id, group_size``. The row with the most code
     points in its original text stays, then the one with the smallest id; a row
     without an id stays only where no row of its group has one. Null texts
-    count as empty, and repeated rows as copies. Other columns are not read.
+    count as empty, and repeated rows as copies.
 
-    Each level looks only at what the one before left over: first the length
-    of the normalised text, then a hash of its beginning, and the full hash
-    only for texts that agree in both.
+    Each level looks only at what the one before left over: first the length of
+    the normalised text with a hash of its beginning, then the full hash of those
+    that agree in both.
     """
-    text = F.col(text_col)
-    sized = durable(
-        docs.select(bare_text(text).alias("bare")).select(
-            F.length("bare").alias("length"), F.xxhash64(F.substring("bare", 1, PREFIX_CHARS)).alias("prefix")
-        )
-    )
-    lengths = sized.groupBy("length").count().where("count > 1").select("length")
-    prefixes = (
-        sized.join(lengths, "length", "left_semi").groupBy("length", "prefix").count().where("count > 1")
-        .select(F.xxhash64("length", "prefix").alias("level"))
-    )
-    read = docs.select(F.col(id_col).alias("id"), F.length(text).alias("chars"), bare_text(text).alias("bare"))
-    level = F.xxhash64(F.length("bare"), F.xxhash64(F.substring("bare", 1, PREFIX_CHARS)))
-    left = read.withColumn("level", level).join(prefixes, "level", "left_semi")
+    level = F.xxhash64("length", "prefix")
+    met = levels.groupBy("length", "prefix").count().where("count > 1").select(level.alias("level"))
     first = F.min(F.struct((-F.coalesce("chars", F.lit(0))).alias("c"), F.col("id").isNull().alias("n"), "id"))
     return (
-        left.select("id", "chars", F.length("bare").alias("length"), F.sha2("bare", 256).alias("text_sha256"))
+        levels.withColumn("level", level).join(met, "level", "left_semi")
         .groupBy("length", "text_sha256")
         .agg(first.alias("first"), F.count("*").alias("group_size"))
         .where("group_size > 1")
@@ -63,8 +60,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Returns ``doc_id, keep_id, group_size, kept, text_sha256``, one row for each
     input row. Rows that repeat an id are one document and share its fate.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), text_digest(F.col(text_col)).alias("text_sha256"))
-    joined = rows.join(copy_groups(docs, id_col, text_col), "text_sha256", "left")
+    levels = text_levels(docs, id_col, text_col)
+    joined = levels.select(F.col("id").alias("doc_id"), "text_sha256").join(copy_groups(levels), "text_sha256", "left")
     alone = F.col("group_size").isNull()
     keep = F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id"))
     return joined.select(
