@@ -6,6 +6,7 @@ from citylake.sources.tables import (
     open_table,
     landed_path,
     overwrite_table,
+    published_version,
     read_landed,
     read_table,
     scan_first_available,
@@ -17,6 +18,7 @@ __all__ = [
     "open_table",
     "landed_path",
     "overwrite_table",
+    "published_version",
     "read_landed",
     "read_table",
     "scan_first_available",
