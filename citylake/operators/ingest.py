@@ -9,6 +9,8 @@ re-fetches never gathers in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,12 +73,11 @@ def _unquote(field: F.Column) -> F.Column:
     return F.when(quoted, inner).otherwise(t)
 
 
-def fx_rows(files: DataFrame, header_prefix: str = "KEY,") -> DataFrame:
-    """Data rows of every rate file: date, usd_eur_rate, landed_at, file_id.
+def fx_lines(files: DataFrame, header_prefix: str = "KEY,", keep: Sequence[str] = ("file_id", "landed_at")) -> DataFrame:
+    """Every data row of every rate file: the columns to ``keep``, header, line, period, obs, usd_eur_rate.
 
     Lines before the first line starting with ``header_prefix`` are metadata.
-    Columns are found by header name; a row with an empty OBS_VALUE is
-    dropped, and a rate that is not a finite number becomes null.
+    Columns are found by header name; a rate that is not a finite number is null.
     """
     lines = F.split(F.col("body"), r"\r?\n")
     header_at = F.array_min(
@@ -86,44 +87,44 @@ def fx_rows(files: DataFrame, header_prefix: str = "KEY,") -> DataFrame:
         )
     )
     with_header = files.select(
-        "file_id",
-        "landed_at",
+        *keep,
         lines.alias("lines"),
         header_at.alias("header_at"),
     ).filter(F.col("header_at").isNotNull())
-    header = F.transform(_csv_fields(F.element_at("lines", F.col("header_at") + 1)), _unquote)
+    header_line = F.element_at("lines", F.col("header_at") + 1)
+    header = F.transform(_csv_fields(header_line), _unquote)
     located = with_header.select(
-        "file_id",
-        "landed_at",
+        *keep,
         "lines",
         "header_at",
+        header_line.alias("header"),
         F.array_position(header, "TIME_PERIOD").cast("int").alias("period_pos"),
         F.array_position(header, "OBS_VALUE").cast("int").alias("value_pos"),
     )
     # The explode keeps only scalar columns, so no row carries the whole file.
     framed = located.select(
-        "file_id",
-        "landed_at",
+        *keep,
+        "header",
         "header_at",
         "period_pos",
         "value_pos",
         F.posexplode("lines").alias("pos", "line"),
     ).filter((F.col("pos") > F.col("header_at")) & (F.length(F.trim("line")) > 0))
     fields = _csv_fields(F.col("line"))
-    raw = framed.select(
-        "file_id",
-        "landed_at",
+    rate = F.col("obs").try_cast(T.DoubleType())
+    return framed.select(
+        *keep,
+        "header",
+        "line",
         _unquote(F.get(fields, F.col("period_pos") - 1)).alias("period"),
         _unquote(F.get(fields, F.col("value_pos") - 1)).alias("obs"),
-    ).filter(F.col("obs").isNotNull() & (F.col("obs") != ""))
-    rate = F.col("obs").try_cast(T.DoubleType())
-    return raw.select(
-        F.col("period").try_cast(T.DateType()).alias("date"),
-        F.when(rate.isNull() | F.isnan(rate) | (F.abs(rate) == float("inf")), None)
-        .otherwise(rate)
-        .alias("usd_eur_rate"),
-        "landed_at",
-        "file_id",
+    ).withColumn("usd_eur_rate", F.when(F.isnan(rate) | (F.abs(rate) == float("inf")), None).otherwise(rate))
+
+
+def fx_rows(files: DataFrame, header_prefix: str = "KEY,") -> DataFrame:
+    """Rates of every file: date, usd_eur_rate, landed_at, file_id; rows with an empty OBS_VALUE are dropped."""
+    return fx_lines(files, header_prefix).where("obs != ''").select(
+        F.col("period").try_cast(T.DateType()).alias("date"), "usd_eur_rate", "landed_at", "file_id"
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from citylake import config
 from citylake.operators import analytics as A
-from citylake.operators import geo, ingest, model, quality, relations, reports, weather
+from citylake.operators import forecast, geo, ingest, model, quality, rejects, relations, reports, sensors, weather
 from citylake.plans import refresh
 from citylake.plans.lake import COLUMNS, LandedLake, StoredLake
 from citylake.sources import read_landed, scan_first_available
@@ -34,6 +34,9 @@ WEATHER_SITE = "grid-central"
 # Measurement name and constant tags of weather points: measurement, city, source.
 WEATHER_POINT_TAGS = ("nyc_weather", "New York", "open-meteo")
 
+# First hour of the week to forecast.
+FORECAST_FROM = "2025-10-24T00:00"
+
 # Centre and radius of the station search.
 SEARCH_CENTRE = (40.7128, -74.0060)
 SEARCH_RADIUS_KM = 25.0
@@ -586,6 +589,26 @@ def net_revenue_eur(spark: SparkSession, landed_dir: str) -> DataFrame:
     return relations.net_revenue_eur(lake.landed("taxi_trips"), lake.DimFX)
 
 
+def zone_demand_forecast(spark: SparkSession, landed_dir: str, cutoff: str = FORECAST_FROM) -> DataFrame:
+    """Expected and actual pickups of each zone in every hour of the week after the cutoff."""
+    return forecast.zone_demand_forecast(_lake(spark, landed_dir).cleaned_taxi_trips, cutoff)
+
+
+def sensor_neighbour_check(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """How far each PM2.5 sensor reads from the sensors around it."""
+    lake = _lake(spark, landed_dir)
+    return sensors.neighbour_differences(lake.readings_lookback.where("parameter = 'pm25'"), lake.DimZone)
+
+
+# --- Landed records that can't be used -------------------------------------------
+
+
+def landing_rejects(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Write every unusable landed record to the quarantine table and count records by table and reason."""
+    landed = {name: read_landed(spark, landed_dir, name) for name in rejects.REASONS}
+    return rejects.quarantine_rejects(landed, config.lake_root(spark, landed_dir) + "/quarantine")
+
+
 # --- SQL over Gold --------------------------------------------------------------
 
 MONTHLY_BOROUGHS = """
