@@ -61,6 +61,35 @@ def test_a_dense_group_over_many_shards_is_counted_whole(spark, monkeypatch):
     assert {component for _, component in out.values()} == {0}
 
 
+def test_a_walk_through_the_graph_finds_the_links_of_vectors_outside_it():
+    rng = np.random.default_rng(53)
+    centres = rng.normal(size=(700, 32))
+    unit = np.repeat(centres, 5, axis=0) + rng.normal(scale=0.08, size=(3500, 32))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    asked = centres / np.linalg.norm(centres, axis=1, keepdims=True)
+    near, entries = vectors.pruned_neighbours(unit), vectors.medoids(unit)
+    assert near.shape == (3500, vectors.DEGREE) and len(set(entries)) == len(entries) < 100
+    found = vectors.range_search(asked, np.full(700, -1), unit, near, entries, 0.98, 16)
+    true = asked @ unit.T
+    reached = found > -np.inf
+    assert np.allclose(found[reached], true[reached]) and reached.mean() < 0.5
+    assert (found >= 0.98).sum() >= 0.9 * (true >= 0.98).sum() > 3000
+
+
+def test_large_clusters_are_cut_without_losing_links(spark, monkeypatch):
+    for name, value in {"MEMBERS": 90, "QUERIES": 70}.items():
+        monkeypatch.setattr(vectors, name, value)
+    rng = np.random.default_rng(54)
+    rows = [(i, v, 1, "", "") for i, v in enumerate((rng.normal(size=16) + rng.normal(scale=0.13, size=(400, 16))).tolist())]
+    want = brute_force(rows)
+    points = table(spark, rows).selectExpr("vec_id as node", "1L as part", "embedding as vector", "1L as copies")
+    exact = {r["node"]: r["others"] for r in vectors.link_counts(vectors.vector_links(points)).collect()}
+    assert {i: exact.get(i, 0) for i in want} == {i: w[0] for i, w in want.items()}
+    walked = {r["node"]: r["others"] for r in vectors.link_counts(vectors.vector_links(points, width=8)).collect()}
+    assert all(walked.get(i, 0) <= w[0] for i, w in want.items())
+    assert sum(walked.values()) >= 0.95 * sum(w[0] for w in want.values()) > 0
+
+
 def test_no_rows_and_missing_ids(spark):
     assert near_vectors(table(spark, [])).count() == 0
     rows = [(None, [1.0, 2.0], 1, "", ""), (4, [1.0, 2.0], 1, "", ""), (5, None, None, "", "")]
