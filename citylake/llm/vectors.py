@@ -32,7 +32,7 @@ CANDIDATES, DEGREE, SLACK = 64, 24, 1.2
 #: Searches in turn: how far beyond the border of its cluster a vector still searches, as a
 #: share of the longest distance of a link, and how many of the nearest vectors it visits.
 #: The last one leaves no link out: it compares with all vectors of the clusters in reach.
-SEARCHES = ((0.25, 16), (0.5, 64), (1.0, None))
+SEARCHES = ((0.25, 8), (0.5, 64), (1.0, None))
 #: Share of links that a search must find among sampled vectors, and their number.
 RECALL, AUDITED = 0.95, 300
 #: Cosines that a task holds at a time.
@@ -126,30 +126,31 @@ def range_search(asked: np.ndarray, own: np.ndarray, unit: np.ndarray, near: np.
     distance of a link: the way from one vector in range to another never leads
     farther away. One that spreads over much of the cluster is compared with all of it.
     """
-    size = len(unit)
-    found = np.full((len(asked), size), -np.inf)
-    waiting = np.zeros(found.shape, bool)
-    found[:, entries] = asked @ unit[entries].T
-    inside = np.flatnonzero(own >= 0)
-    found[inside, own[inside]] = 1.0
-    waiting[:, entries] = waiting[inside, own[inside]] = True
+    size, count = len(unit), len(asked)
+    found, last = np.full((count, size), -np.inf), np.empty(count * size, np.int32)
+    seen, best = found.ravel(), np.full((count, width), -np.inf)
+    starts = np.column_stack([np.tile(entries, (count, 1)), np.where(own >= 0, own, entries[0])])
+    cells = (np.arange(count)[:, None] * size + starts).ravel()
     while True:
-        limit = 4 * cosine - 3
-        if width < size:
-            limit = np.minimum(np.partition(found, -width, axis=1)[:, [-width]], limit)
-        visit = waiting & (found >= limit)
-        if not visit.any():
+        cells = cells[seen[cells] == -np.inf]
+        # Of equal cells, the one written last stays.
+        last[cells] = np.arange(len(cells))
+        cells = cells[last[cells] == np.arange(len(cells))]
+        if not len(cells):
             return found
-        waiting &= ~visit
-        spread = visit.sum(axis=1) > max(2 * width, size // 16)
-        found[spread] = asked[spread] @ unit.T
-        waiting[spread] = visit[spread] = False
-        query, at = np.nonzero(visit)
-        cells = (query[:, None] * size + near[at]).ravel()
-        cells = np.unique(cells[found.ravel()[cells] == -np.inf])
         query, at = np.divmod(cells, size)
-        found[query, at] = np.einsum("ij,ij->i", asked[query], unit[at])
-        waiting[query, at] = True
+        seen[cells] = closeness = np.einsum("ij,ij->i", asked[query], unit[at])
+        # Cells are in the order of the queries, so each query's new ones fill a row.
+        new = np.bincount(query, minlength=count)
+        latest = np.full((count, new.max()), -np.inf)
+        latest[query, np.arange(len(query)) - (np.cumsum(new) - new)[query]] = closeness
+        best = np.partition(np.hstack([best, latest]), -width, axis=1)[:, -width:]
+        # The limit never falls, so what is not visited now never will be.
+        visit = closeness >= np.minimum(best[:, 0], 4 * cosine - 3)[query]
+        spread = np.bincount(query[visit], minlength=count) > max(2 * width, size // 16)
+        found[spread] = asked[spread] @ unit.T
+        visit &= ~spread[query]
+        cells = (query[visit, None] * size + near[at[visit]]).ravel()
 
 
 def search_cluster(task: pd.DataFrame, cosine: float, width: int | None) -> pd.DataFrame:
