@@ -191,20 +191,30 @@ def _nearest_by_grid(points: DataFrame, centroids: DataFrame, lat_col: str, lon_
     return _with_zone(points.columns, pts.join(settled, "__pid", "left"), "b")
 
 
-def pairs_within(points: DataFrame, id_col: str, radius_km: float, lat_col: str = "latitude", lon_col: str = "longitude") -> DataFrame:
-    """Every ordered pair of different points at most ``radius_km`` apart, as ``<id>`` and ``other``.
+def by_cube(points: DataFrame, radius_km: float, lat_col: str = "latitude", lon_col: str = "longitude") -> tuple[DataFrame, DataFrame]:
+    """The points with the ``cube`` of space that holds them, and again with each cube that may hold a point within ``radius_km``.
 
-    Points meet only those in their own cube of space and the 26 around it, which are
-    as wide as the radius. Points without coordinates have no partners.
+    Cubes are as wide as the radius, so these are a point's own cube and the 26 around
+    it. Points without coordinates are left out.
     """
     width = 2 * math.sin(min(radius_km / (2 * EARTH_RADIUS_KM), math.pi / 2)) * (1 + 1e-9) + 1e-12
-    places = points.select(id_col, F.col(lat_col).alias("lat"), F.col(lon_col).alias("lon")).dropna()
-    around = F.array(*[F.struct(*map(F.lit, step)) for step in itertools.product((-1, 0, 1), repeat=3)])
-    own = places.withColumn("own", _cube("lat", "lon", width)).withColumn("step", F.explode(around)).select(
-        id_col, "lat", "lon",
-        F.struct(*[(F.col(f"own.{axis}") + F.col(f"step.col{k}")).alias(axis) for k, axis in enumerate("xyz", 1)]).alias("cube"),
+    own = points.dropna(subset=[lat_col, lon_col]).withColumn("cube", _cube(lat_col, lon_col, width))
+    steps = F.array(*[F.struct(*map(F.lit, step)) for step in itertools.product((-1, 0, 1), repeat=3)])
+    around = own.withColumn("step", F.explode(steps)).select(
+        *points.columns,
+        F.struct(*[(F.col(f"cube.{axis}") + F.col(f"step.col{k}")).alias(axis) for k, axis in enumerate("xyz", 1)]).alias("cube"),
     )
-    others = places.select(F.col(id_col).alias("other"), F.col("lat").alias("lat_2"), F.col("lon").alias("lon_2"), _cube("lat", "lon", width).alias("cube"))
+    return own, around
+
+
+def pairs_within(points: DataFrame, id_col: str, radius_km: float, lat_col: str = "latitude", lon_col: str = "longitude") -> DataFrame:
+    """Every ordered pair of different points at most ``radius_km`` apart, as ``<id>`` and ``other``.
+
+    Points meet only those of the cubes around them. Points without coordinates have no partners.
+    """
+    places = points.select(id_col, F.col(lat_col).alias("lat"), F.col(lon_col).alias("lon"))
+    others, own = by_cube(places, radius_km, "lat", "lon")
+    others = others.select(F.col(id_col).alias("other"), F.col("lat").alias("lat_2"), F.col("lon").alias("lon_2"), "cube")
     return (
         own.join(others, "cube")
         .where((F.col(id_col) != F.col("other")) & (haversine_km("lat", "lon", "lat_2", "lon_2") <= radius_km))

@@ -55,6 +55,41 @@ def test_differences_from_neighbours(spark):
     }
 
 
+def _most_rows(plan):
+    """The most rows that any step of an executed plan gave out."""
+    if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+        return _most_rows(plan.executedPlan())
+    if plan.getClass().getSimpleName().endswith("QueryStageExec"):
+        return _most_rows(plan.plan())
+    own = plan.metrics().get("numOutputRows")
+    below = [_most_rows(plan.children().apply(i)) for i in range(plan.children().size())]
+    return max([own.get().value() if own.isDefined() else 0, *below])
+
+
+def test_crowded_sensors_are_compared_without_a_row_for_each_pair(spark):
+    rng = np.random.default_rng(3)
+    places = [(i, float(lat), float(lon)) for i, (lat, lon) in enumerate(rng.uniform((40.6, -74.1), (40.9, -73.7), (200, 2)))]
+    readings = [(i % 200, 1000 + i, f"d{d}", float(rng.integers(0, 900)) / 10) for i in range(400) for d in range(5) if rng.random() < 0.4]
+    stations = spark.createDataFrame(places, "zone_id long, latitude double, longitude double")
+    frame = spark.createDataFrame(readings, "location_id long, sensor_id long, date string, value double")
+
+    near = {(r["id"], r["other"]) for r in pairs_within(stations.withColumnRenamed("zone_id", "id"), "id", 10.0).collect()}
+    wanted = {}
+    for place, sensor, date, value in readings:
+        others = [(s, v) for p, s, d, v in readings if d == date and (place, p) in near]
+        if others:
+            met, differences = wanted.setdefault((sensor, place), (set(), []))
+            met.update(s for s, _ in others)
+            differences.append(value - np.mean([v for _, v in others]))
+    wanted = {key: (len(met), len(d), pytest.approx(np.mean(d)), pytest.approx(np.mean(np.abs(d)))) for key, (met, d) in wanted.items()}
+
+    compared = neighbour_differences(frame, stations)
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in compared.collect()} == wanted
+    assert 0 < _most_rows(compared._jdf.queryExecution().executedPlan()) <= 27 * 400
+    in_parts = neighbour_differences(frame, stations, side=30)
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in in_parts.collect()} == wanted
+
+
 def _trips(spark, rows):
     return spark.createDataFrame(rows, "t string, pickup_location_id int").select(F.col("t").cast("timestamp_ntz").alias("pickup_datetime"), "pickup_location_id")
 
