@@ -1,10 +1,12 @@
 import random
 import re
 from collections import Counter
+from functools import partial
 
 import pytest
 
-from citylake.llm.collocations import DEPTH, collocations, packed, slice_leaves, unpacked, word_slices
+from citylake.llm import collocations as module
+from citylake.llm.collocations import DEPTH, collocations, common_words, packed, slice_leaves, unpacked, word_slices
 
 
 def brute_force(rows, least, best):
@@ -49,6 +51,26 @@ def test_equals_a_count_of_all_phrases(make_docs, odd_texts, group):
     assert set(rows) == wanted
 
 
+def test_words_too_many_to_number_travel_as_text(make_docs, monkeypatch):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(["a", "b", "c", "dd", "é", "f.", "g"], [9, 7, 5, 3, 2, 1, 1], k=40)) for _ in range(60)]
+    langs = [rng.choice(["en", "fr"]) for _ in texts]
+    monkeypatch.setattr(module, "common_words", partial(common_words, most=5))
+    found = collocations(make_docs(texts, langs=langs), least=12, best=60, group=400)
+    assert {tuple(row) for row in found.collect()} == brute_force(list(zip(langs, texts)), 12, 60)
+
+
+def test_words_too_rare_for_a_phrase_end_a_piece(spark):
+    counts = spark.createDataFrame([("en", b"a", 9), ("en", b"b", 5), ("en", b"c", 2), ("fr", b"a", 1)], "lang string, prefix binary, n long")
+    known, every = common_words(counts, 17, 3)
+    assert every and {lang: set(own) for lang, own in known.items()} == {"en": {b".", b"a", b"b"}}
+    words, codes, n = slice_leaves(b"a c b a b".split(), 5, 3, known["en"], every)
+    rows = [[words[code] for code in row] for row in codes]
+    assert sorted(zip(rows, n)) == [([b"a", b".", b"."], 1), ([b"a", b"b", b"."], 1), ([b"b", b".", b"."], 1), ([b"b", b"a", b"b"], 1)]
+    assert common_words(counts, 17, 3, most=1) == ({}, False)
+    assert common_words(counts, 17, 3, most=2)[0] == {"en": {b".": 0, b"a": 1}}
+
+
 def test_an_empty_table_has_no_phrases(make_docs):
     assert collocations(make_docs(["a b"]).where("false")).count() == 0
 
